@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from .functions.columns import KEY
 from .operators import features, geo, labels, prepare, ranking, sampling
-from .plans import matrix
+from .plans import jobs, matrix, models
 from .plans.context import PeriodData
 from .sources.tables import load_inputs
 
@@ -332,3 +332,80 @@ def feature_matrix(spark: SparkSession, data_dir: str, period: str = "train") ->
 def training_set(spark: SparkSession, data_dir: str, period: str = "train") -> DataFrame:
     """Labelled, down-sampled feature rows for fitting."""
     return matrix.training_set(_period(spark, data_dir, period))
+
+
+# Models and end-to-end jobs --------------------------------------------------
+
+def _run(spark: SparkSession, data_dir: str) -> jobs.Run:
+    return jobs.Run(spark, data_dir)
+
+
+def in_sample_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest fitted on the train sample, scored on all train catalog candidates."""
+    return jobs.in_sample_evaluation(_run(spark, data_dir))
+
+
+def out_of_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The train-fitted forest evaluated on the next day."""
+    return jobs.out_of_time_backtest(_run(spark, data_dir))
+
+
+def recommend_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live period's top candidates and their delivery lines."""
+    return jobs.recommend_next_day(_run(spark, data_dir))
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.compare_models(_run(spark, data_dir))
+
+
+def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.daily_run(_run(spark, data_dir))
+
+
+def _weights(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    run = _run(spark, data_dir)
+    return models.linear_weights(spark, run.model(name))
+
+
+def train_logistic_lbfgs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _weights(spark, data_dir, "logistic_lbfgs")
+
+
+def train_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _weights(spark, data_dir, "linear_svm")
+
+
+def train_logistic_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir).model("logistic_sgd")
+
+
+def _fitted_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    run = _run(spark, data_dir)
+    training = run.training_set()
+    scored = models.score(name, run.model(name), training)
+    return scored.select(*KEY, "label", F.col("score").alias("prediction"))
+
+
+def train_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _fitted_predictions(spark, data_dir, "gbt")
+
+
+def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _fitted_predictions(spark, data_dir, "random_forest")
+
+
+def rank_logistic(spark: SparkSession, data_dir: str, period: str = "test") -> DataFrame:
+    return _run(spark, data_dir).ranked("logistic_lbfgs", period)
+
+
+def rank_svm(spark: SparkSession, data_dir: str, period: str = "test") -> DataFrame:
+    return _run(spark, data_dir).ranked("linear_svm", period)
+
+
+def rank_gbt(spark: SparkSession, data_dir: str, period: str = "test") -> DataFrame:
+    return _run(spark, data_dir).ranked("gbt", period)
+
+
+def rank_random_forest(spark: SparkSession, data_dir: str, period: str = "test") -> DataFrame:
+    return _run(spark, data_dir).ranked("random_forest", period)
