@@ -15,7 +15,9 @@ from .functions.columns import KEY
 from .operators import features, geo, labels, prepare, ranking, sampling
 from .plans import jobs, matrix, models
 from .plans.context import PeriodData
-from .sources.tables import load_inputs
+from .session import work_dir
+from .sources import text_ingest
+from .sources.tables import load_inputs, read_raw_lines
 
 
 def _period(spark: SparkSession, data_dir: str, period: str) -> PeriodData:
@@ -409,3 +411,22 @@ def rank_gbt(spark: SparkSession, data_dir: str, period: str = "test") -> DataFr
 
 def rank_random_forest(spark: SparkSession, data_dir: str, period: str = "test") -> DataFrame:
     return _run(spark, data_dir).ranked("random_forest", period)
+
+
+# Ingest of delivered text ------------------------------------------------------
+
+def _ingest(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    lines = read_raw_lines(spark, f"{data_dir.rstrip('/')}/raw_lines.parquet")
+    lines = lines.filter(F.col("file").startswith(f"{kind}/"))
+    return text_ingest.load_files(spark, lines, kind, work_dir(spark, data_dir, "ingest", kind))
+
+
+def ingest_behavior_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed behaviour-log rows loaded from the delivered lines; malformed
+    lines go to the quarantine table beside them."""
+    return _ingest(spark, data_dir, "behavior")
+
+
+def ingest_item_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed catalog rows loaded from the delivered lines."""
+    return _ingest(spark, data_dir, "catalog")

@@ -80,6 +80,11 @@ def work_root(spark: SparkSession) -> str:
         "jobs persist training sets, models and ingest progress there.")
 
 
+# Version of the persisted-state layout; a change of what jobs persist moves
+# them to fresh folders instead of reusing state written by older code.
+STATE_VERSION = "v1"
+
+
 def dataset_tag(data_dir: str) -> str:
     """A short stable name for an input folder, so runs over different inputs
     never share persisted state."""
@@ -88,4 +93,4 @@ def dataset_tag(data_dir: str) -> str:
 
 def work_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Persisted-state folder for one job over one input folder."""
-    return "/".join([work_root(spark), dataset_tag(data_dir), *parts])
+    return "/".join([work_root(spark), STATE_VERSION, dataset_tag(data_dir), *parts])
