@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.columns import KEY
-from .operators import features, geo, labels, prepare, ranking, sampling
+from .operators import approx, features, geo, labels, prepare, ranking, sampling, timelines
 from .plans import jobs, matrix, models
 from .plans.context import PeriodData
 from .session import work_dir
@@ -430,3 +430,35 @@ def ingest_behavior_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_item_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed catalog rows loaded from the delivered lines."""
     return _ingest(spark, data_dir, "catalog")
+
+
+# Histories and approximate counts ---------------------------------------------
+
+def pair_timelines(spark: SparkSession, data_dir: str, period: str = "train") -> DataFrame:
+    return timelines.timelines(_period(spark, data_dir, period).log, "pair")
+
+
+def user_timelines(spark: SparkSession, data_dir: str, period: str = "train") -> DataFrame:
+    return timelines.timelines(_period(spark, data_dir, period).log, "user")
+
+
+def item_timelines(spark: SparkSession, data_dir: str, period: str = "train") -> DataFrame:
+    return timelines.timelines(_period(spark, data_dir, period).log, "item")
+
+
+def category_timelines(spark: SparkSession, data_dir: str, period: str = "train") -> DataFrame:
+    return timelines.timelines(_period(spark, data_dir, period).log, "category")
+
+
+def catalog_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timelines.catalog_locations(load_inputs(spark, data_dir).catalog)
+
+
+def approx_item_distinct_users(spark: SparkSession, data_dir: str,
+                               period: str = "train") -> DataFrame:
+    return approx.approx_item_distinct_users(_period(spark, data_dir, period).window)
+
+
+def approx_user_distinct_items(spark: SparkSession, data_dir: str,
+                               period: str = "train") -> DataFrame:
+    return approx.approx_user_distinct_items(_period(spark, data_dir, period).window)

@@ -32,6 +32,20 @@ _INTEGER = r"^[0-9]+$"
 _TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{1,2})$"
 
 
+def number_lines(files: DataFrame) -> DataFrame:
+    """Whole-file rows ``(file, value)`` to numbered ``(file, line_no, line)``.
+
+    A line feed ends a line; text after the last one is a line only if
+    non-empty.
+    """
+    parts = files.select("file", F.split("value", "\n", -1).alias("parts"))
+    lines = parts.select("file", F.size("parts").alias("n"),
+                         F.posexplode("parts").alias("i", "line"))
+    keep = (F.col("i") < F.col("n") - 1) | (F.col("line") != "")
+    return lines.filter(keep).select(
+        "file", (F.col("i") + 1).cast("bigint").alias("line_no"), "line")
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Delivered text files below ``path`` as ``(file, line_no, line)``.
 
@@ -39,14 +53,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     file must fit in one task's memory.  Files are still spread over tasks.
     """
     raw = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), F.split("value", "\n", -1).alias("parts"))
-    lines = raw.select("file", F.size("parts").alias("n"),
-                       F.posexplode("parts").alias("i", "line"))
-    # A line feed ends a line; text after the last one is a line only if
-    # non-empty.
-    keep = (F.col("i") < F.col("n") - 1) | (F.col("line") != "")
-    return lines.filter(keep).select(
-        "file", (F.col("i") + 1).cast("bigint").alias("line_no"), "line")
+        F.col("_metadata.file_path").alias("file"), "value")
+    return number_lines(raw)
 
 
 def clean_text(line: Column) -> Column:
