@@ -80,18 +80,21 @@ def _within(h: str) -> Column:
 
 
 def hourly_activity(window: DataFrame) -> DataFrame:
-    """Window rows folded to one row per (candidate, hour): action counts per
-    behavior and the greatest known geohash of that hour."""
+    """Window rows folded to one row per (candidate, hour) with action counts
+    per behavior."""
     return window.groupBy(*KEY, "age").agg(
         F.count(F.lit(1)).alias("n_events"),
         *[F.count_if(F.col("behavior") == F.lit(code)).alias(f"n_{name}")
-          for name, code in BEHAVIORS.items()],
-        F.max("geohash").alias("geohash"))
+          for name, code in BEHAVIORS.items()])
 
 
 def candidate_summary(window: DataFrame, period: Period) -> DataFrame:
     """One row per candidate with raw (nullable) recency offsets, totals,
-    trailing counts, active hours, smallest ages and its latest location."""
+    trailing counts, active hours and smallest ages.
+
+    Every aggregation buffer is fixed-width, so both levels run as hash
+    aggregates; location (a string) is summarised separately, over located
+    rows only."""
     hourly = hourly_activity(window)
     offset = F.lit(period.hours) - F.col("age")
 
@@ -109,10 +112,7 @@ def candidate_summary(window: DataFrame, period: Period) -> DataFrame:
                         .alias(f"{b}_{h}"))
     aggs += [F.count_if(_within(h)).alias(f"active_hours_{h}") for h in WIDE_HORIZONS]
     aggs += [F.min("age").alias("min_age"),
-             F.min(of("buys", F.col("age"))).alias("min_buy_age"),
-             F.max(F.when(F.col("geohash").isNotNull(),
-                          F.struct(offset.alias("offset"), F.col("geohash"))))
-             .alias("latest_location")]
+             F.min(of("buys", F.col("age"))).alias("min_buy_age")]
     return hourly.groupBy(*KEY).agg(*aggs)
 
 
@@ -153,9 +153,12 @@ def _count_within(age_col: str, h: str) -> Column:
     return F.count_if(F.col(age_col) <= F.lit(HORIZONS[h]))
 
 
-def item_features(summary: DataFrame) -> DataFrame:
-    """The 39-column item block (``i_`` columns), over all users."""
-    per_pair = user_item_summary(summary)
+def item_features(summary: DataFrame, per_pair: DataFrame | None = None) -> DataFrame:
+    """The 39-column item block (``i_`` columns), over all users.
+
+    ``per_pair`` is the ``user_item_summary`` of ``summary`` when the caller
+    already holds it (the user block rolls up from the same table)."""
+    per_pair = user_item_summary(summary) if per_pair is None else per_pair
     agg = per_pair.groupBy("item_id").agg(
         *[F.sum(c).alias(c) for c in TOTALS + _trailing_names(ITEM_TRAILING)],
         *[F.max(c).alias(c) for c in ITEM_RECENCY],
@@ -180,9 +183,9 @@ def user_category_counts(summary: DataFrame) -> DataFrame:
         *[_count_within("min_age", h).alias(f"categories_{h}") for h in NARROW_HORIZONS])
 
 
-def user_features(summary: DataFrame) -> DataFrame:
+def user_features(summary: DataFrame, per_pair: DataFrame | None = None) -> DataFrame:
     """The 51-column user block (``u_`` columns), over all items."""
-    per_pair = user_item_summary(summary)
+    per_pair = user_item_summary(summary) if per_pair is None else per_pair
     agg = per_pair.groupBy("user_id").agg(
         *[F.sum(c).alias(c) for c in TOTALS + _trailing_names(USER_TRAILING)],
         *[F.max(c).alias(c) for c in _LATEST],

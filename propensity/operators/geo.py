@@ -43,37 +43,40 @@ def item_geohashes(catalog: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(known_geohash("geohash"))).alias("geohashes"))
 
 
-def user_locations(summary: DataFrame, window: DataFrame) -> DataFrame:
-    """Per window user: latest known geohash, its region, and the modal region.
+def location_summary(window: DataFrame) -> DataFrame:
+    """Per candidate with a located window row: ``latest_location``, the
+    greatest (offset, geohash) among its located rows.
 
-    The user's latest location is the greatest of its candidates' latest
-    locations, so it is rolled up from the candidate summary.  The modal
-    region counts located window rows per (user, region).
+    Kept apart from the behaviour summary because a string aggregate forces a
+    sort-based aggregation; here it only sorts the located rows.
     """
-    latest = summary.groupBy("user_id").agg(F.max("latest_location").alias("latest"))
-    per_region = (window.select("user_id", region("geohash").alias("region"))
-                  .groupBy("user_id", "region").agg(F.count(F.lit(1)).alias("n")))
-    modal = per_region.groupBy("user_id").agg(
-        F.min(F.when(F.col("region").isNotNull(),
-                     F.struct((-F.col("n")).alias("neg_n"), F.col("region"))))
-        .alias("modal"))
-    return (latest.join(modal, "user_id", "inner")
-            .select("user_id",
-                    F.col("latest.geohash").alias("latest_geohash"),
-                    region(F.col("latest.geohash")).alias("latest_region"),
-                    F.col("modal.region").alias("modal_region")))
+    located = window.filter(F.col("geohash").isNotNull())
+    return located.groupBy(*KEY).agg(
+        F.max(F.struct("offset", "geohash")).alias("latest_location"))
+
 
+def _with_locations(candidates: DataFrame, locations: DataFrame) -> DataFrame:
+    return candidates.select(*KEY).join(locations, KEY, "left")
 
-def user_latest_geohash(summary: DataFrame) -> DataFrame:
-    return (summary.groupBy("user_id").agg(F.max("latest_location").alias("latest"))
-            .select("user_id", F.col("latest.geohash").alias("geohash")))
 
+def user_latest_geohash(candidates: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per window user, the latest known geohash (null if never located).
 
-def user_latest_region(summary: DataFrame) -> DataFrame:
-    return user_latest_geohash(summary).select("user_id", region("geohash").alias("region"))
+    A user's latest location is the greatest of its candidates' latest
+    locations, so it is rolled up from the candidate grain."""
+    users = candidates.select("user_id").distinct()
+    latest = locations.groupBy("user_id").agg(F.max("latest_location").alias("latest"))
+    return users.join(latest, "user_id", "left").select(
+        "user_id", F.col("latest.geohash").alias("geohash"))
+
+
+def user_latest_region(candidates: DataFrame, locations: DataFrame) -> DataFrame:
+    return user_latest_geohash(candidates, locations).select(
+        "user_id", region("geohash").alias("region"))
 
 
 def user_modal_region(window: DataFrame) -> DataFrame:
+    """Per window user, the region of most located rows, smallest on ties."""
     per_region = (window.select("user_id", region("geohash").alias("region"))
                   .groupBy("user_id", "region").agg(F.count(F.lit(1)).alias("n")))
     return (per_region.groupBy("user_id")
@@ -83,8 +86,19 @@ def user_modal_region(window: DataFrame) -> DataFrame:
             .select("user_id", F.col("modal.region").alias("region")))
 
 
-def pair_latest_region(summary: DataFrame) -> DataFrame:
-    return summary.select(*KEY, region(F.col("latest_location.geohash")).alias("region"))
+def user_locations(candidates: DataFrame, locations: DataFrame,
+                   window: DataFrame) -> DataFrame:
+    """Per window user: latest known geohash, its region, and the modal region."""
+    latest = user_latest_geohash(candidates, locations)
+    modal = user_modal_region(window).withColumnRenamed("region", "modal_region")
+    return latest.join(modal, "user_id", "inner").select(
+        "user_id", F.col("geohash").alias("latest_geohash"),
+        region("geohash").alias("latest_region"), "modal_region")
+
+
+def pair_latest_region(candidates: DataFrame, locations: DataFrame) -> DataFrame:
+    return _with_locations(candidates, locations).select(
+        *KEY, region(F.col("latest_location.geohash")).alias("region"))
 
 
 def _attach_affinity(rows: DataFrame, affinity: DataFrame, probe_col: str,
@@ -97,10 +111,12 @@ def _attach_affinity(rows: DataFrame, affinity: DataFrame, probe_col: str,
         out, F.coalesce(F.col(out), F.lit(0).cast("bigint")))
 
 
-def candidate_regions(summary: DataFrame, window: DataFrame) -> DataFrame:
+def candidate_regions(candidates: DataFrame, locations: DataFrame,
+                      window: DataFrame) -> DataFrame:
     """Per candidate: the user's latest and modal regions and its own latest."""
-    users = user_locations(summary, window).select("user_id", "latest_region", "modal_region")
-    return pair_latest_region(summary).withColumnRenamed("region", "pair_region") \
+    users = user_locations(candidates, locations, window).select(
+        "user_id", "latest_region", "modal_region")
+    return pair_latest_region(candidates, locations).withColumnRenamed("region", "pair_region") \
         .join(users, "user_id", "inner")
 
 
@@ -125,27 +141,36 @@ def region_affinities(rows: DataFrame, catalog: DataFrame,
     return out
 
 
-def geo_features(summary: DataFrame, window: DataFrame, catalog: DataFrame) -> DataFrame:
+def geo_features(candidates: DataFrame, locations: DataFrame, window: DataFrame,
+                 catalog: DataFrame) -> DataFrame:
     """The three region affinities per candidate: user's latest region, user's
     modal region, and the candidate's own latest region."""
-    rows = candidate_regions(summary, window)
-    out = region_affinities(rows, catalog, REGION_FEATURES)
+    return region_features(candidate_regions(candidates, locations, window), catalog)
+
+
+def region_features(regions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The three affinities from a ``candidate_regions`` table.  The table is
+    read once per affinity join and once for the probes, so callers running
+    at scale pass a stored copy."""
+    out = region_affinities(regions, catalog, REGION_FEATURES)
     return out.select(*KEY, *[name for _, name in REGION_FEATURES])
 
 
-def pair_geohash_with_fallback(summary: DataFrame) -> DataFrame:
+def pair_geohash_with_fallback(candidates: DataFrame, locations: DataFrame) -> DataFrame:
     """Per candidate, its own latest known geohash, else the user's latest."""
-    users = user_latest_geohash(summary).withColumnRenamed("geohash", "user_geohash")
-    own = summary.select(*KEY, F.col("latest_location.geohash").alias("own_geohash"))
+    users = user_latest_geohash(candidates, locations).withColumnRenamed("geohash", "user_geohash")
+    own = _with_locations(candidates, locations).select(
+        *KEY, F.col("latest_location.geohash").alias("own_geohash"))
     return own.join(users, "user_id", "inner").select(
         *KEY, F.coalesce("own_geohash", "user_geohash").alias("geohash"),
         F.col("own_geohash").isNull().alias("from_user"))
 
 
-def geohash_affinity(summary: DataFrame, catalog: DataFrame) -> DataFrame:
+def geohash_affinity(candidates: DataFrame, locations: DataFrame,
+                     catalog: DataFrame) -> DataFrame:
     """Per candidate, the longest common prefix of its fallback geohash with
     any known full geohash of the item in the catalog."""
-    rows = pair_geohash_with_fallback(summary)
+    rows = pair_geohash_with_fallback(candidates, locations)
     targets = (catalog.select("item_id", known_geohash("geohash").alias("target"))
                .filter(F.col("target").isNotNull()))
     affinity = prefix_affinity(rows.select("item_id", F.col("geohash").alias("probe")),

@@ -1,15 +1,16 @@
 """Per-period view of the inputs: the DataFrames every job of a period shares.
 
-Building each derived DataFrame once per period means a plan that uses the
-candidate summary in several places (pair, item, user and geo blocks) holds
-the identical subtree, so Spark reuses its shuffle instead of recomputing it.
+The candidate summary feeds the pair, item, user and geo blocks.  Jobs that
+build several blocks set ``materialize``: the shared intermediate tables are
+then written once as Parquet below the work root (a shared folder, by default
+under ``spark.checkpoint.dir``) and every block reads them back, instead of each block re-aggregating the raw window.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import features, geo, labels, prepare, ranking
 from ..periods import Period
@@ -19,9 +20,18 @@ from ..sources.tables import Inputs
 class PeriodData:
     """Lazy DataFrames of one period over one set of inputs; no action runs."""
 
-    def __init__(self, inputs: Inputs, period: Period | str):
+    def __init__(self, inputs: Inputs, period: Period | str, materialize: bool = False):
+        """With ``materialize``, shared intermediate tables are stored once
+        (see ``plans.store.materialize``)."""
         self.inputs = inputs
         self.period = inputs.period(period) if isinstance(period, str) else period
+        self.materialize = materialize
+
+    def _stored(self, df: DataFrame, name: str) -> DataFrame:
+        if not self.materialize:
+            return df
+        from ..plans.store import materialize
+        return materialize(df, f"{self.period.name}_{name}")
 
     @property
     def catalog(self) -> DataFrame:
@@ -38,12 +48,17 @@ class PeriodData:
 
     @cached_property
     def summary(self) -> DataFrame:
-        return features.candidate_summary(self.window, self.period)
+        return self._stored(features.candidate_summary(self.window, self.period), "summary")
 
     @cached_property
     def candidates(self) -> DataFrame:
         return self.summary.select(*features.KEY)
 
+    @cached_property
+    def locations(self) -> DataFrame:
+        """Latest located (offset, geohash) of each candidate with a location."""
+        return self._stored(geo.location_summary(self.window), "locations")
+
     @cached_property
     def catalog_candidates(self) -> DataFrame:
         return labels.candidates_in_catalog(self.candidates, self.catalog)
@@ -63,14 +78,26 @@ class PeriodData:
     def pair_features(self) -> DataFrame:
         return features.pair_features(self.summary)
 
+    @cached_property
+    def user_items(self) -> DataFrame:
+        """The summary folded to (user, item); both item and user blocks roll
+        up from it."""
+        return self._stored(features.user_item_summary(self.summary), "user_items")
+
+    @cached_property
+    def regions(self) -> DataFrame:
+        """Per candidate: user's latest and modal regions, its own latest."""
+        return self._stored(geo.candidate_regions(self.candidates, self.locations, self.window),
+                            "regions")
+
     def item_features(self) -> DataFrame:
-        return features.item_features(self.summary)
+        return features.item_features(self.summary, self.user_items)
 
     def user_features(self) -> DataFrame:
-        return features.user_features(self.summary)
+        return features.user_features(self.summary, self.user_items)
 
     def geo_features(self) -> DataFrame:
-        return geo.geo_features(self.summary, self.window, self.catalog)
+        return geo.region_features(self.regions, self.catalog)
 
     def behaviour_scores(self) -> DataFrame:
         return ranking.behaviour_score(self.window)

@@ -32,9 +32,12 @@ class Run:
         self.spark = spark
         self.inputs = inputs or load_inputs(spark, data_dir)
         self.work = work or work_dir(spark, data_dir, "run")
+        self._periods: dict[str, PeriodData] = {}
 
     def period(self, name: str) -> PeriodData:
-        return PeriodData(self.inputs, name)
+        if name not in self._periods:
+            self._periods[name] = PeriodData(self.inputs, name, materialize=True)
+        return self._periods[name]
 
     def training_set(self) -> DataFrame:
         """The train period's labelled, down-sampled feature rows, written once."""

@@ -9,10 +9,13 @@ object store.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import work_root
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -48,3 +51,17 @@ def mark_finished(spark: SparkSession, path: str) -> None:
     """Record that a multi-part output (such as a saved model, whose parts are
     written one after another) is complete."""
     spark.createDataFrame([("done",)], "status string").write.mode("overwrite").text(path)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table once and continue from the stored copy.
+
+    Parquet rather than an RDD checkpoint: later readers prune columns and
+    push filters into the stored copy, and the lineage ends at the write, so
+    a lost executor costs a re-read, not a recompute.  Each call writes a new
+    folder below the work root's ``intermediate`` area.
+    """
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/intermediate/{uuid.uuid4().hex}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

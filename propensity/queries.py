@@ -20,8 +20,9 @@ from .sources import text_ingest
 from .sources.tables import load_inputs, read_raw_lines
 
 
-def _period(spark: SparkSession, data_dir: str, period: str) -> PeriodData:
-    return PeriodData(load_inputs(spark, data_dir), period)
+def _period(spark: SparkSession, data_dir: str, period: str,
+            materialize: bool = False) -> PeriodData:
+    return PeriodData(load_inputs(spark, data_dir), period, materialize)
 
 
 def _block(df: DataFrame, keys: list[str], prefix_cols: list[str]) -> DataFrame:
@@ -212,7 +213,8 @@ def item_geohashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_latest_region(spark: SparkSession, data_dir: str, period: str = "train") -> DataFrame:
-    return geo.user_latest_region(_period(spark, data_dir, period).summary)
+    data = _period(spark, data_dir, period)
+    return geo.user_latest_region(data.candidates, data.locations)
 
 
 def user_modal_region(spark: SparkSession, data_dir: str, period: str = "train") -> DataFrame:
@@ -220,12 +222,13 @@ def user_modal_region(spark: SparkSession, data_dir: str, period: str = "train")
 
 
 def pair_latest_region(spark: SparkSession, data_dir: str, period: str = "train") -> DataFrame:
-    return geo.pair_latest_region(_period(spark, data_dir, period).summary)
+    data = _period(spark, data_dir, period)
+    return geo.pair_latest_region(data.candidates, data.locations)
 
 
 def _one_region_affinity(spark, data_dir, period, column, name):
     data = _period(spark, data_dir, period)
-    rows = geo.candidate_regions(data.summary, data.window)
+    rows = geo.candidate_regions(data.candidates, data.locations, data.window)
     return geo.region_affinities(rows, data.catalog, [(column, name)]).select(*KEY, name)
 
 
@@ -246,17 +249,19 @@ def geo_features(spark: SparkSession, data_dir: str, period: str = "train") -> D
 
 
 def user_latest_geohash(spark: SparkSession, data_dir: str, period: str = "train") -> DataFrame:
-    return geo.user_latest_geohash(_period(spark, data_dir, period).summary)
+    data = _period(spark, data_dir, period)
+    return geo.user_latest_geohash(data.candidates, data.locations)
 
 
 def pair_geohash_with_fallback(spark: SparkSession, data_dir: str,
                                period: str = "train") -> DataFrame:
-    return geo.pair_geohash_with_fallback(_period(spark, data_dir, period).summary)
+    data = _period(spark, data_dir, period)
+    return geo.pair_geohash_with_fallback(data.candidates, data.locations)
 
 
 def geohash_affinity(spark: SparkSession, data_dir: str, period: str = "train") -> DataFrame:
     data = _period(spark, data_dir, period)
-    return geo.geohash_affinity(data.summary, data.catalog)
+    return geo.geohash_affinity(data.candidates, data.locations, data.catalog)
 
 
 def imputed_item_regions(spark: SparkSession, data_dir: str, period: str = "train") -> DataFrame:
@@ -328,12 +333,12 @@ def fixed_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str, period: str = "train") -> DataFrame:
     """All candidates of a period with their 130 features."""
-    return matrix.feature_matrix(_period(spark, data_dir, period))
+    return matrix.feature_matrix(_period(spark, data_dir, period, materialize=True))
 
 
 def training_set(spark: SparkSession, data_dir: str, period: str = "train") -> DataFrame:
     """Labelled, down-sampled feature rows for fitting."""
-    return matrix.training_set(_period(spark, data_dir, period))
+    return matrix.training_set(_period(spark, data_dir, period, materialize=True))
 
 
 # Models and end-to-end jobs --------------------------------------------------
