@@ -38,3 +38,26 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+ACTIONS_DDL = ("user_id bigint, item_id bigint, behavior int, geohash string, category bigint, "
+               "ts timestamp_ntz, loaded_at timestamp_ntz")
+CATALOG_DDL = "item_id bigint, geohash string, category bigint"
+PERIODS_DDL = ("period string, begin_ts timestamp_ntz, end_ts timestamp_ntz, label_day date, "
+               "excluded_day date, top_k int, neg_per_pos int")
+
+
+def write_tables(spark, folder: str, actions, catalog, periods) -> str:
+    """Write small hand-made tables as the Parquet layout the queries read."""
+    spark.createDataFrame(actions, ACTIONS_DDL).write.mode("overwrite").parquet(
+        os.path.join(folder, "actions.parquet"))
+    spark.createDataFrame(catalog, CATALOG_DDL).write.mode("overwrite").parquet(
+        os.path.join(folder, "catalog.parquet"))
+    spark.createDataFrame(periods, PERIODS_DDL).write.mode("overwrite").parquet(
+        os.path.join(folder, "periods.parquet"))
+    return folder
+
+
+@pytest.fixture
+def scratch() -> str:
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
