@@ -14,8 +14,10 @@ def class_balance(labelled: DataFrame, rate: int) -> DataFrame:
     ``min(1, positives * rate / negatives)`` (null with no negatives)."""
     counts = labelled.agg(F.count_if(F.col("label") == 1.0).alias("positives"),
                           F.count_if(F.col("label") == 0.0).alias("negatives"))
-    fraction = F.least(F.lit(1.0), F.try_divide(
-        (F.col("positives") * F.lit(rate)).cast("double"), F.col("negatives").cast("double")))
+    # least() skips nulls, so the no-negatives case is spelled out.
+    fraction = F.when(F.col("negatives") > 0, F.least(
+        F.lit(1.0), (F.col("positives") * F.lit(rate)).cast("double")
+        / F.col("negatives").cast("double")))
     return counts.select("positives", "negatives", fraction.alias("fraction"))
 
 
