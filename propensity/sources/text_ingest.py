@@ -47,16 +47,23 @@ def number_lines(files: DataFrame) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Delivered text files below ``path`` as ``(file, line_no, line)``.
+    """Delivered text files below ``path`` as ``(file, line_no, line)``, with
+    ``file`` relative to ``path`` (``behavior/part-1.csv``).
 
     Each file is read whole so that its lines can be numbered; a delivered
     file must fit in one task's memory.  Files are still spread over tasks.
     """
-    raw = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), "value")
+    root = store.qualified(spark, path).rstrip("/") + "/"
+    raw = (spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+           .select(relative_name(F.col("_metadata.file_path"), root).alias("file"), "value"))
     return number_lines(raw)
 
 
+def relative_name(file_path: Column, root: str) -> Column:
+    """A file's path below ``root`` (both as qualified URIs)."""
+    return F.substring(file_path, len(root) + 1, 1 << 30)
+
+
 def clean_text(line: Column) -> Column:
     """Remove one trailing carriage return and a leading byte-order mark."""
     no_cr = F.regexp_replace(line, "\\r$", "")

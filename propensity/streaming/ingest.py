@@ -26,7 +26,7 @@ def delivered_lines_stream(spark: SparkSession, landing_dir: str,
            .option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", True)
            .load(landing_dir))
     named = raw.select(
-        F.expr(f"substring(_metadata.file_path, {len(root) + 1})").alias("file"), "value")
+        text_ingest.relative_name(F.col("_metadata.file_path"), root).alias("file"), "value")
     return text_ingest.number_lines(named)
 
 
