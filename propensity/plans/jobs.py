@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import KEY
 from ..operators import labels, ranking
 from ..session import work_dir
+from ..sources import sinks
 from ..sources.tables import Inputs, load_inputs
 from . import matrix, models, store
 from .context import PeriodData
@@ -95,8 +96,7 @@ def write_lines(ranked: DataFrame, path: str) -> None:
     The ranked list is bounded by k, so a single ordered file is cheap and
     keeps the delivery order on read-back.
     """
-    (ranked.repartition(1).sortWithinPartitions("rank").select("line")
-     .write.mode("overwrite").text(path))
+    sinks.write_text_lines(ranked, path, "line", order_by="rank")
 
 
 def in_sample_evaluation(run: Run) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from .functions.columns import KEY
 from .operators import approx, features, geo, labels, prepare, ranking, sampling, timelines
-from .plans import jobs, matrix, models
+from .plans import jobs, matrix, models, store
 from .plans.context import PeriodData
 from .session import work_dir
-from .sources import text_ingest
+from .sources import sinks, text_ingest
 from .sources.tables import load_inputs, read_raw_lines
 
 
@@ -312,7 +312,13 @@ def precision_recall_f1(spark: SparkSession, data_dir: str, period: str = "train
 
 
 def format_recommendations(spark: SparkSession, data_dir: str, period: str = "live") -> DataFrame:
-    return ranking.format_recommendations(_fixed_top_k(_period(spark, data_dir, period)))
+    """The period's model-free top-k as ``user_id,item_id`` lines, also
+    delivered in rank order as a text folder below the work root."""
+    lines = ranking.format_recommendations(_fixed_top_k(_period(spark, data_dir, period)))
+    path = work_dir(spark, data_dir, "delivery", f"{period}_fixed_score_lines")
+    stored = store.materialize(lines, f"{period}_fixed_score_ranked")
+    sinks.write_text_lines(stored, path, "line", order_by="rank")
+    return stored
 
 
 def fixed_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
