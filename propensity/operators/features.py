@@ -1,9 +1,9 @@
 """Point-in-time behaviour features at three grains: candidate, item and user.
 
-All three blocks come from one per-candidate summary, itself built from an
-hour-grain aggregate of the window rows:
+All three blocks come from one per-candidate summary, itself built from the
+hour-grain activity table (``operators.activity``):
 
-    window rows --(user, item, category, age)--> hourly activity
+    log rows    --(user, item, category, hour)-> hourly activity
                 --(user, item, category)-------> candidate summary  -> pair block
                 --(user, item)-----------------> user-item summary  -> item block
                                                                     -> user block
@@ -79,23 +79,14 @@ def _within(h: str) -> Column:
     return F.lit(True) if h == "all" else F.col("age") <= F.lit(HORIZONS[h])
 
 
-def hourly_activity(window: DataFrame) -> DataFrame:
-    """Window rows folded to one row per (candidate, hour) with action counts
-    per behavior."""
-    return window.groupBy(*KEY, "age").agg(
-        F.count(F.lit(1)).alias("n_events"),
-        *[F.count_if(F.col("behavior") == F.lit(code)).alias(f"n_{name}")
-          for name, code in BEHAVIORS.items()])
-
-
-def candidate_summary(window: DataFrame, period: Period) -> DataFrame:
+def candidate_summary(hourly: DataFrame, period: Period) -> DataFrame:
     """One row per candidate with raw (nullable) recency offsets, totals,
     trailing counts, active hours and smallest ages.
 
-    Every aggregation buffer is fixed-width, so both levels run as hash
-    aggregates; location (a string) is summarised separately, over located
-    rows only."""
-    hourly = hourly_activity(window)
+    ``hourly`` is the period's hour-grain activity (``activity.for_period``):
+    one row per (candidate, hour) with counts per behavior and its age.
+    Every aggregation buffer is fixed-width, so this is a hash aggregate;
+    location (a string) is summarised separately, over located rows only."""
     offset = F.lit(period.hours) - F.col("age")
 
     def of(behavior: str | None, value: Column) -> Column:

@@ -43,14 +43,15 @@ def item_geohashes(catalog: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(known_geohash("geohash"))).alias("geohashes"))
 
 
-def location_summary(window: DataFrame) -> DataFrame:
+def location_summary(located: DataFrame) -> DataFrame:
     """Per candidate with a located window row: ``latest_location``, the
     greatest (offset, geohash) among its located rows.
 
-    Kept apart from the behaviour summary because a string aggregate forces a
-    sort-based aggregation; here it only sorts the located rows.
+    ``located`` is the period's located activity (``activity.for_period``):
+    one row per (candidate, hour, known geohash).  Kept apart from the
+    behaviour summary because a string aggregate forces a sort-based
+    aggregation; here it only sorts the located rows.
     """
-    located = window.filter(F.col("geohash").isNotNull())
     return located.groupBy(*KEY).agg(
         F.max(F.struct("offset", "geohash")).alias("latest_location"))
 
@@ -75,23 +76,22 @@ def user_latest_region(candidates: DataFrame, locations: DataFrame) -> DataFrame
         "user_id", region("geohash").alias("region"))
 
 
-def user_modal_region(window: DataFrame) -> DataFrame:
-    """Per window user, the region of most located rows, smallest on ties."""
-    per_region = (window.select("user_id", region("geohash").alias("region"))
-                  .groupBy("user_id", "region").agg(F.count(F.lit(1)).alias("n")))
+def user_modal_region(located: DataFrame) -> DataFrame:
+    """Per located user, the region of most located window rows, smallest on
+    ties.  ``located`` is the period's located activity."""
+    per_region = (located.select("user_id", region("geohash").alias("region"), "n")
+                  .groupBy("user_id", "region").agg(F.sum("n").alias("n")))
     return (per_region.groupBy("user_id")
-            .agg(F.min(F.when(F.col("region").isNotNull(),
-                              F.struct((-F.col("n")).alias("neg_n"), F.col("region"))))
-                 .alias("modal"))
+            .agg(F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("region"))).alias("modal"))
             .select("user_id", F.col("modal.region").alias("region")))
 
 
 def user_locations(candidates: DataFrame, locations: DataFrame,
-                   window: DataFrame) -> DataFrame:
+                   located: DataFrame) -> DataFrame:
     """Per window user: latest known geohash, its region, and the modal region."""
     latest = user_latest_geohash(candidates, locations)
-    modal = user_modal_region(window).withColumnRenamed("region", "modal_region")
-    return latest.join(modal, "user_id", "inner").select(
+    modal = user_modal_region(located).withColumnRenamed("region", "modal_region")
+    return latest.join(modal, "user_id", "left").select(
         "user_id", F.col("geohash").alias("latest_geohash"),
         region("geohash").alias("latest_region"), "modal_region")
 
@@ -112,9 +112,9 @@ def _attach_affinity(rows: DataFrame, affinity: DataFrame, probe_col: str,
 
 
 def candidate_regions(candidates: DataFrame, locations: DataFrame,
-                      window: DataFrame) -> DataFrame:
+                      located: DataFrame) -> DataFrame:
     """Per candidate: the user's latest and modal regions and its own latest."""
-    users = user_locations(candidates, locations, window).select(
+    users = user_locations(candidates, locations, located).select(
         "user_id", "latest_region", "modal_region")
     return pair_latest_region(candidates, locations).withColumnRenamed("region", "pair_region") \
         .join(users, "user_id", "inner")
@@ -141,11 +141,11 @@ def region_affinities(rows: DataFrame, catalog: DataFrame,
     return out
 
 
-def geo_features(candidates: DataFrame, locations: DataFrame, window: DataFrame,
+def geo_features(candidates: DataFrame, locations: DataFrame, located: DataFrame,
                  catalog: DataFrame) -> DataFrame:
     """The three region affinities per candidate: user's latest region, user's
     modal region, and the candidate's own latest region."""
-    return region_features(candidate_regions(candidates, locations, window), catalog)
+    return region_features(candidate_regions(candidates, locations, located), catalog)
 
 
 def region_features(regions: DataFrame, catalog: DataFrame) -> DataFrame:

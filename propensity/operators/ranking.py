@@ -12,13 +12,15 @@ from ..functions.columns import KEY, key_text, safe_ratio
 SCORE_WEIGHTS = [(24, 4), (72, 2)]
 
 
-def behaviour_score(window: DataFrame) -> DataFrame:
-    """Per candidate, the sum of behavior * recency weight over its window rows."""
+def behaviour_score(hourly: DataFrame) -> DataFrame:
+    """Per candidate, the sum of behavior * recency weight over its window
+    rows, from the period's hour-grain activity (counts per behavior)."""
     weight = F.lit(1)
     for horizon, w in reversed(SCORE_WEIGHTS):
         weight = F.when(F.col("age") <= F.lit(horizon), F.lit(w)).otherwise(weight)
-    return window.groupBy(*KEY).agg(
-        F.sum(F.col("behavior").cast("bigint") * weight).alias("score"))
+    points = (F.col("n_clicks") * 1 + F.col("n_favorites") * 2 + F.col("n_carts") * 3
+              + F.col("n_buys") * 4)
+    return hourly.groupBy(*KEY).agg(F.sum(points * weight).cast("bigint").alias("score"))
 
 
 def top_k(scored: DataFrame, k: int, score: str = "score") -> DataFrame:

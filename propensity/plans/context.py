@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import features, geo, labels, prepare, ranking
+from ..operators import activity, features, geo, labels, prepare, ranking
 from ..periods import Period
 from ..sources.tables import Inputs
 
@@ -20,12 +20,16 @@ from ..sources.tables import Inputs
 class PeriodData:
     """Lazy DataFrames of one period over one set of inputs; no action runs."""
 
-    def __init__(self, inputs: Inputs, period: Period | str, materialize: bool = False):
+    def __init__(self, inputs: Inputs, period: Period | str, materialize: bool = False,
+                 shared: activity.Activity | None = None):
         """With ``materialize``, shared intermediate tables are stored once
-        (see ``plans.store.materialize``)."""
+        (see ``plans.store.materialize``).  ``shared`` is hour-grain activity
+        built over several periods' span; without it the period builds its
+        own over its window."""
         self.inputs = inputs
         self.period = inputs.period(period) if isinstance(period, str) else period
         self.materialize = materialize
+        self._shared = shared
 
     def _stored(self, df: DataFrame, name: str) -> DataFrame:
         if not self.materialize:
@@ -46,9 +50,23 @@ class PeriodData:
     def window(self) -> DataFrame:
         return prepare.observation_window(self.log, self.period)
 
+    @cached_property
+    def activity(self) -> activity.Activity:
+        return self._shared or activity.Activity(self.log, [self.period], self._stored)
+
+    @cached_property
+    def hourly(self) -> DataFrame:
+        """Per (candidate, hour) counts of the window, with offset and age."""
+        return activity.for_period(self.activity.hourly, self.period)
+
+    @cached_property
+    def located(self) -> DataFrame:
+        """Per (candidate, hour, known geohash) counts of the window."""
+        return activity.for_period(self.activity.located, self.period)
+
     @cached_property
     def summary(self) -> DataFrame:
-        return self._stored(features.candidate_summary(self.window, self.period), "summary")
+        return self._stored(features.candidate_summary(self.hourly, self.period), "summary")
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -57,7 +75,7 @@ class PeriodData:
     @cached_property
     def locations(self) -> DataFrame:
         """Latest located (offset, geohash) of each candidate with a location."""
-        return self._stored(geo.location_summary(self.window), "locations")
+        return self._stored(geo.location_summary(self.located), "locations")
 
     @cached_property
     def catalog_candidates(self) -> DataFrame:
@@ -87,7 +105,7 @@ class PeriodData:
     @cached_property
     def regions(self) -> DataFrame:
         """Per candidate: user's latest and modal regions, its own latest."""
-        return self._stored(geo.candidate_regions(self.candidates, self.locations, self.window),
+        return self._stored(geo.candidate_regions(self.candidates, self.locations, self.located),
                             "regions")
 
     def item_features(self) -> DataFrame:
@@ -100,4 +118,4 @@ class PeriodData:
         return geo.region_features(self.regions, self.catalog)
 
     def behaviour_scores(self) -> DataFrame:
-        return ranking.behaviour_score(self.window)
+        return ranking.behaviour_score(self.hourly)

@@ -10,11 +10,15 @@ long feature lineage before the iterative fits read it many times.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import KEY
-from ..operators import labels, ranking
+from ..operators import labels, ranking, sampling
+from ..operators.activity import Activity
+from ..operators.prepare import exclude_days
 from ..session import work_dir
 from ..sources import sinks
 from ..sources.tables import Inputs, load_inputs
@@ -34,30 +38,62 @@ class Run:
         self.inputs = inputs or load_inputs(spark, data_dir)
         self.work = work or work_dir(spark, data_dir, "run")
         self._periods: dict[str, PeriodData] = {}
+        self._matrices: dict[str, DataFrame] = {}
+        self._models: dict[str, object] = {}
+
+    @cached_property
+    def _excluded(self) -> tuple:
+        return next(iter(self.inputs.periods.values())).excluded_days
+
+    @cached_property
+    def activity(self) -> Activity:
+        """Hour-grain activity over the span of all periods, stored once: the
+        raw log is read and shuffled once for train, test and live."""
+        log = exclude_days(self.inputs.actions, self._excluded)
+        return Activity(log, self.inputs.periods.values(), store.materialize)
 
     def period(self, name: str) -> PeriodData:
+        """A period's data; periods sharing the excluded days share the
+        stored hour-grain activity."""
         if name not in self._periods:
-            self._periods[name] = PeriodData(self.inputs, name, materialize=True)
+            period = self.inputs.period(name)
+            shared = self.activity if period.excluded_days == self._excluded else None
+            self._periods[name] = PeriodData(self.inputs, period, materialize=True, shared=shared)
         return self._periods[name]
 
+    def model(self, name: str):
+        if name not in self._models:
+            self._models[name] = models.fit_or_load(self.spark, name, self.training_set(),
+                                                    f"{self.work}/models/{name}")
+        return self._models[name]
+
+    def labelled_rows(self, period: str) -> DataFrame:
+        """The period's labelled feature matrix.  The train period's feeds both
+        the training sample and in-sample scoring, so it is stored once."""
+        if period not in self._matrices:
+            rows = matrix.labelled_matrix(self.period(period))
+            if period == "train":
+                rows = store.materialize(rows, "train_matrix")
+            self._matrices[period] = rows
+        return self._matrices[period]
+
     def training_set(self) -> DataFrame:
         """The train period's labelled, down-sampled feature rows, written once."""
-        return store.parquet_step(self.spark, f"{self.work}/training_set",
-                                  lambda: matrix.training_set(self.period("train")))
-
-    def model(self, name: str):
-        return models.fit_or_load(self.spark, name, self.training_set(),
-                                  f"{self.work}/models/{name}")
+        def build() -> DataFrame:
+            data = self.period("train")
+            return sampling.downsample_negatives(self.labelled_rows("train"),
+                                                 data.period.neg_per_pos,
+                                                 balance_from=data.labelled)
+        return store.parquet_step(self.spark, f"{self.work}/training_set", build)
 
-    def scoring_rows(self, data: PeriodData) -> DataFrame:
+    def scoring_rows(self, period: str) -> DataFrame:
         """The period's catalog candidates with features and labels."""
-        rows = labels.in_catalog(matrix.feature_matrix(data), data.catalog)
-        return labels.attach_labels(rows, data.purchases)
+        return labels.in_catalog(self.labelled_rows(period), self.period(period).catalog)
 
     def ranked(self, name: str, period: str, k: int | None = None) -> DataFrame:
         """Top-k catalog candidates of ``period`` by model ``name``."""
         data = self.period(period)
-        scored = models.score(name, self.model(name), self.scoring_rows(data))
+        scored = models.score(name, self.model(name), self.scoring_rows(period))
         return ranking.top_k(scored.select(*KEY, "score", "label"),
                              data.period.top_k if k is None else k)
 

@@ -80,9 +80,24 @@ def _require_both_classes(training: DataFrame) -> None:
             f"the training set needs both classes to fit a model; label counts: {counts}")
 
 
+def fit_input(training: DataFrame) -> DataFrame:
+    """The training rows spread over at least every core and kept in memory
+    for the iterative fit.  A training set is bounded by the sampling rate
+    times the positives, so caching it is safe; a small one read from few
+    files would otherwise leave most cores idle."""
+    cores = training.sparkSession.sparkContext.defaultParallelism
+    if training.rdd.getNumPartitions() < cores:
+        training = training.repartition(cores)
+    return training.persist()
+
+
 def fit_pipeline(training: DataFrame, model: str) -> PipelineModel:
     _require_both_classes(training)
-    return pipeline(model).fit(training)
+    rows = fit_input(training)
+    try:
+        return pipeline(model).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def fit_sgd_weights(spark: SparkSession, training: DataFrame) -> DataFrame:

@@ -218,7 +218,9 @@ def user_latest_region(spark: SparkSession, data_dir: str, period: str = "train"
 
 
 def user_modal_region(spark: SparkSession, data_dir: str, period: str = "train") -> DataFrame:
-    return geo.user_modal_region(_period(spark, data_dir, period).window)
+    data = _period(spark, data_dir, period)
+    modal = geo.user_modal_region(data.located)
+    return data.candidates.select("user_id").distinct().join(modal, "user_id", "left")
 
 
 def pair_latest_region(spark: SparkSession, data_dir: str, period: str = "train") -> DataFrame:
@@ -228,7 +230,7 @@ def pair_latest_region(spark: SparkSession, data_dir: str, period: str = "train"
 
 def _one_region_affinity(spark, data_dir, period, column, name):
     data = _period(spark, data_dir, period)
-    rows = geo.candidate_regions(data.candidates, data.locations, data.window)
+    rows = geo.candidate_regions(data.candidates, data.locations, data.located)
     return geo.region_affinities(rows, data.catalog, [(column, name)]).select(*KEY, name)
 
 
