@@ -21,7 +21,7 @@ class PeriodData:
     """Lazy DataFrames of one period over one set of inputs; no action runs."""
 
     def __init__(self, inputs: Inputs, period: Period | str, materialize: bool = False,
-                 shared: activity.Activity | None = None):
+                 shared: activity.Activity | None = None, scratch: str | None = None):
         """With ``materialize``, shared intermediate tables are stored once
         (see ``plans.store.materialize``).  ``shared`` is hour-grain activity
         built over several periods' span; without it the period builds its
@@ -30,12 +30,13 @@ class PeriodData:
         self.period = inputs.period(period) if isinstance(period, str) else period
         self.materialize = materialize
         self._shared = shared
+        self._scratch = scratch
 
     def _stored(self, df: DataFrame, name: str) -> DataFrame:
         if not self.materialize:
             return df
         from ..plans.store import materialize
-        return materialize(df, f"{self.period.name}_{name}")
+        return materialize(df, f"{self.period.name}_{name}", self._scratch)
 
     @property
     def catalog(self) -> DataFrame:

@@ -40,6 +40,8 @@ class Run:
         self._periods: dict[str, PeriodData] = {}
         self._matrices: dict[str, DataFrame] = {}
         self._models: dict[str, object] = {}
+        # Intermediate tables of this run; removed by ``close``.
+        self.scratch = store.new_scratch(spark)
 
     @cached_property
     def _excluded(self) -> tuple:
@@ -50,7 +52,8 @@ class Run:
         """Hour-grain activity over the span of all periods, stored once: the
         raw log is read and shuffled once for train, test and live."""
         log = exclude_days(self.inputs.actions, self._excluded)
-        return Activity(log, self.inputs.periods.values(), store.materialize)
+        return Activity(log, self.inputs.periods.values(),
+                        lambda df, name: store.materialize(df, name, self.scratch))
 
     def period(self, name: str) -> PeriodData:
         """A period's data; periods sharing the excluded days share the
@@ -58,7 +61,8 @@ class Run:
         if name not in self._periods:
             period = self.inputs.period(name)
             shared = self.activity if period.excluded_days == self._excluded else None
-            self._periods[name] = PeriodData(self.inputs, period, materialize=True, shared=shared)
+            self._periods[name] = PeriodData(self.inputs, period, materialize=True, shared=shared,
+                                             scratch=self.scratch)
         return self._periods[name]
 
     def model(self, name: str):
@@ -73,7 +77,7 @@ class Run:
         if period not in self._matrices:
             rows = matrix.labelled_matrix(self.period(period))
             if period == "train":
-                rows = store.materialize(rows, "train_matrix")
+                rows = store.materialize(rows, "train_matrix", self.scratch)
             self._matrices[period] = rows
         return self._matrices[period]
 
@@ -125,6 +129,16 @@ class Run:
             write_lines(out, lines_path)
         return out.orderBy("rank")
 
+    def close(self) -> None:
+        """Remove this run's intermediate tables.  Only results written to
+        the work folder (training set, models, metrics, lines) stay, so call
+        it once nothing reads the intermediates any more."""
+        if store.exists(self.spark, self.scratch):
+            store.remove(self.spark, self.scratch)
+        self._periods.clear()
+        self._matrices.clear()
+        self.__dict__.pop("activity", None)
+
 
 def write_lines(ranked: DataFrame, path: str) -> None:
     """Write the ``line`` column in rank order as one text file.
@@ -157,10 +171,16 @@ def compare_models(run: Run, k: int | None = None) -> DataFrame:
 
 
 def daily_run(run: Run) -> DataFrame:
-    """Training set, forest, in-sample and next-day metrics, live lines."""
-    run.training_set()
-    run.model(PRODUCTION_MODEL)
-    train = run.evaluation("train")
-    test = run.evaluation("test")
-    run.recommendations("live")
+    """Training set, forest, in-sample and next-day metrics, live lines.
+
+    Every step's result is written to the work folder, so the run's
+    intermediate tables are removed at the end."""
+    try:
+        run.training_set()
+        run.model(PRODUCTION_MODEL)
+        train = run.evaluation("train")
+        test = run.evaluation("test")
+        run.recommendations("live")
+    finally:
+        run.close()
     return train.unionByName(test).orderBy(F.col("period").desc())

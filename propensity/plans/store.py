@@ -53,15 +53,26 @@ def mark_finished(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([("done",)], "status string").write.mode("overwrite").text(path)
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def new_scratch(spark: SparkSession) -> str:
+    """A fresh folder name for one job's intermediate tables."""
+    return f"{work_root(spark)}/intermediate/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str, scratch: str | None = None) -> DataFrame:
     """Write an intermediate table once and continue from the stored copy.
 
     Parquet rather than an RDD checkpoint: later readers prune columns and
     push filters into the stored copy, and the lineage ends at the write, so
-    a lost executor costs a re-read, not a recompute.  Each call writes a new
-    folder below the work root's ``intermediate`` area.
+    a lost executor costs a re-read, not a recompute.  Tables go below
+    ``scratch`` (a fresh folder per call when not given).
     """
     spark = df.sparkSession
-    path = f"{work_root(spark)}/intermediate/{uuid.uuid4().hex}/{name}"
+    path = f"{scratch or new_scratch(spark)}/{name}"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created (its scratch area)."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)

@@ -82,8 +82,10 @@ def three_periods(spark, tmp_path_factory):
 
 def test_daily_run_resumes_and_delivers_lines(spark, three_periods, tmp_path):
     work = str(tmp_path / "work")
-    metrics = jobs.daily_run(jobs.Run(spark, three_periods, work=work)).collect()
+    run = jobs.Run(spark, three_periods, work=work)
+    metrics = jobs.daily_run(run).collect()
     assert [r.period for r in metrics] == ["train", "test"]
+    assert not os.path.exists(run.scratch.replace("file:", ""))
     marker = os.path.join(work, "models", "random_forest_saved")
     stamp = os.path.getmtime(marker)
     again = jobs.daily_run(jobs.Run(spark, three_periods, work=work)).collect()
