@@ -29,7 +29,7 @@ PAIR_TOTAL_COLUMNS = ["events", "buys", "favorites", "carts", "last_ts"]
 def actions_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Parquet action files landing below ``landing_dir``, oldest first."""
     return (spark.readStream.schema(ACTIONS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir).select(*ACTION_COLUMNS))
+            .option("recursiveFileLookup", True).parquet(landing_dir).select(*ACTION_COLUMNS))
 
 
 def pair_totals_updates(actions: DataFrame, excluded: Iterable[dt.date]) -> DataFrame:
