@@ -76,7 +76,9 @@ class PeriodData:
     @cached_property
     def locations(self) -> DataFrame:
         """Latest located (offset, geohash) of each candidate with a location."""
-        return self._stored(geo.location_summary(self.located), "locations")
+        # Read only while building the stored candidate regions, so not
+        # stored itself.
+        return geo.location_summary(self.located)
 
     @cached_property
     def catalog_candidates(self) -> DataFrame:

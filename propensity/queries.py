@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from .functions.columns import KEY
 from .operators import approx, features, geo, labels, prepare, ranking, sampling, timelines
 from .plans import jobs, matrix, models, store
+from .operators.activity import Activity
 from .plans.context import PeriodData
 from .session import work_dir
 from .sources import sinks, text_ingest
@@ -326,11 +327,17 @@ def format_recommendations(spark: SparkSession, data_dir: str, period: str = "li
 def fixed_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-free backtest of every labelled period."""
     inputs = load_inputs(spark, data_dir)
+    labelled = {n: p for n, p in inputs.periods.items() if p.label_day is not None}
+    excluded = {p.excluded_days for p in labelled.values()}
+    # One hour-grain aggregation serves every period when they exclude the
+    # same days; the identical subplans then share one shuffle.
+    shared = None
+    if len(excluded) == 1:
+        log = prepare.exclude_days(inputs.actions, next(iter(excluded)))
+        shared = Activity(log, labelled.values())
     out = None
-    for name, period in sorted(inputs.periods.items()):
-        if period.label_day is None:
-            continue
-        data = PeriodData(inputs, period)
+    for name, period in sorted(labelled.items()):
+        data = PeriodData(inputs, period, shared=shared)
         m = ranking.period_metrics(_fixed_top_k(data), data.catalog_purchases, name,
                                    period.top_k)
         out = m if out is None else out.unionByName(m)
