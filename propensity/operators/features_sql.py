@@ -65,12 +65,12 @@ SELECT item_id, i_events, i_buys, i_favorites, i_carts, i_last_event, i_last_buy
   i_users_all, i_users_6h, i_users_12h, i_users_24h, i_users_3d, i_users_5d,
   i_buy_share, i_favorite_share,
   i_buyers_all, i_buyers_6h, i_buyers_12h, i_buyers_24h, i_buyers_3d, i_buyers_5d,
-  i_buyers_all / (i_users_all + 1.0) AS i_conversion_all,
-  i_buyers_6h / (i_users_6h + 1.0) AS i_conversion_6h,
-  i_buyers_12h / (i_users_12h + 1.0) AS i_conversion_12h,
-  i_buyers_24h / (i_users_24h + 1.0) AS i_conversion_24h,
-  i_buyers_3d / (i_users_3d + 1.0) AS i_conversion_3d,
-  i_buyers_5d / (i_users_5d + 1.0) AS i_conversion_5d
+  i_buyers_all / (i_users_all::DOUBLE + 1.0::DOUBLE) AS i_conversion_all,
+  i_buyers_6h / (i_users_6h::DOUBLE + 1.0::DOUBLE) AS i_conversion_6h,
+  i_buyers_12h / (i_users_12h::DOUBLE + 1.0::DOUBLE) AS i_conversion_12h,
+  i_buyers_24h / (i_users_24h::DOUBLE + 1.0::DOUBLE) AS i_conversion_24h,
+  i_buyers_3d / (i_users_3d::DOUBLE + 1.0::DOUBLE) AS i_conversion_3d,
+  i_buyers_5d / (i_users_5d::DOUBLE + 1.0::DOUBLE) AS i_conversion_5d
 FROM (
   SELECT item_id,
     {_totals('i_')},
@@ -96,14 +96,14 @@ SELECT user_id, u_events, u_buys, u_favorites, u_carts, u_last_event, u_last_buy
   u_buy_share, u_favorite_share,
   u_items_bought_all, u_items_bought_24h, u_items_bought_3d, u_items_bought_5d,
   u_categories_all, u_categories_24h, u_categories_3d, u_categories_5d,
-  u_items_bought_all / (u_items_all + 0.1)::DOUBLE AS u_conversion_all,
-  u_items_bought_24h / (u_items_24h + 0.1)::DOUBLE AS u_conversion_24h,
-  u_items_bought_3d / (u_items_3d + 0.1)::DOUBLE AS u_conversion_3d,
-  u_items_bought_5d / (u_items_5d + 0.1)::DOUBLE AS u_conversion_5d,
-  u_categories_all / (u_items_all + 0.1)::DOUBLE AS u_category_diversity_all,
-  u_categories_24h / (u_items_24h + 0.1)::DOUBLE AS u_category_diversity_24h,
-  u_categories_3d / (u_items_3d + 0.1)::DOUBLE AS u_category_diversity_3d,
-  u_categories_5d / (u_items_5d + 0.1)::DOUBLE AS u_category_diversity_5d
+  u_items_bought_all / (u_items_all::DOUBLE + 0.1::DOUBLE) AS u_conversion_all,
+  u_items_bought_24h / (u_items_24h::DOUBLE + 0.1::DOUBLE) AS u_conversion_24h,
+  u_items_bought_3d / (u_items_3d::DOUBLE + 0.1::DOUBLE) AS u_conversion_3d,
+  u_items_bought_5d / (u_items_5d::DOUBLE + 0.1::DOUBLE) AS u_conversion_5d,
+  u_categories_all / (u_items_all::DOUBLE + 0.1::DOUBLE) AS u_category_diversity_all,
+  u_categories_24h / (u_items_24h::DOUBLE + 0.1::DOUBLE) AS u_category_diversity_24h,
+  u_categories_3d / (u_items_3d::DOUBLE + 0.1::DOUBLE) AS u_category_diversity_3d,
+  u_categories_5d / (u_items_5d::DOUBLE + 0.1::DOUBLE) AS u_category_diversity_5d
 FROM (
   SELECT user_id,
     {_totals('u_')},
