@@ -38,7 +38,9 @@ def hours_between(start: Column, end: Column) -> Column:
 
 
 def ts_literal(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    """A wall-clock timestamp literal.  Built from text so that neither the
+    session nor the process time zone can shift it."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
 def day_start(day: dt.date) -> dt.datetime:

@@ -100,3 +100,18 @@ def test_ranking_ties_break_on_key_text(spark):
     assert [(r.rank, r.user_id) for r in top] == [(1, 2), (2, 1), (3, 10)]
     lines = ranking.format_recommendations(ranking.top_k(scored, 2)).orderBy("rank").collect()
     assert [r.line for r in lines] == ["2,1", "1,10"]
+
+
+def test_windows_do_not_depend_on_the_session_time_zone(spark):
+    import os
+
+    from conftest import data_root
+    folder = os.path.join(data_root(), "sf0.001")
+    before = q.pair_features(spark, folder).collect()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = q.pair_features(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(before) == sorted(after)
