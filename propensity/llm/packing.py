@@ -118,9 +118,17 @@ def _best_pattern(sizes: np.ndarray, values: np.ndarray, capacity: int) -> tuple
     return best[capacity], pattern
 
 
-def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def _enter(inverse: np.ndarray, place: int, change: np.ndarray) -> None:
+    """Update a basis' inverse for a pattern that takes the given place."""
+    row = inverse[place] / change[place]
+    inverse -= np.outer(change, row)
+    inverse[place] = row
+
+
+def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
     """A pattern for each size and how often it is used: the largest size left,
-    filled up as far as the sizes left allow, until one of them is used up."""
+    filled up as far as the sizes left allow, until one of them is used up.  Also the patterns' inverse."""
+    inverse = np.eye(len(sizes))
     left, uses = demand.copy(), np.zeros(len(sizes))
     patterns, open_sizes = np.zeros((len(sizes), len(sizes))), np.arange(len(sizes))
     while len(open_sizes):
@@ -134,9 +142,10 @@ def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[
         gone = used[np.argmin(left[used] / pattern[used])]
         uses[gone] = left[gone] / pattern[gone]
         patterns[:, gone] = pattern
+        _enter(inverse, gone, pattern)
         left = np.maximum(left - uses[gone] * pattern, 0)
         open_sizes = open_sizes[open_sizes != gone]
-    return patterns, uses
+    return patterns, uses, inverse
 
 
 def packing_patterns(histogram: dict[int, int], capacity: int,
@@ -156,22 +165,20 @@ def packing_patterns(histogram: dict[int, int], capacity: int,
     demand = np.array([histogram[int(s)] for s in sizes], np.float64)
     unit = int(np.gcd.reduce(sizes))
     sizes, capacity = sizes // unit, capacity // unit
-    patterns, uses = _first_basis(sizes, demand, capacity)
-    inverse, perfect = np.linalg.inv(patterns), sizes @ demand / capacity
+    patterns, uses, inverse = _first_basis(sizes, demand, capacity)
+    perfect = float((sizes * demand).sum()) / capacity
     for _ in range(20 * len(sizes)):
         worth, pattern = _best_pattern(sizes, inverse.sum(axis=0), capacity)
         if worth <= 1 + 1e-9 or uses.sum() <= perfect * (1 + tolerance):
             break
-        change = inverse @ pattern
+        change = np.einsum("ij,j->i", inverse, pattern)
         ratio = np.full(len(sizes), np.inf)
         np.divide(uses, change, out=ratio, where=change > 1e-9)
         leaving = int(ratio.argmin())
         step = ratio[leaving]
         uses -= step * change
         uses[leaving] = step
-        row = inverse[leaving] / change[leaving]
-        inverse -= np.outer(change, row)
-        inverse[leaving] = row
+        _enter(inverse, leaving, change)
         patterns[:, leaving] = pattern
     whole = np.floor(np.maximum(uses, 0) + 1e-9)
     left = demand - patterns @ whole
