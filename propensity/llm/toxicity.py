@@ -181,6 +181,12 @@ def _fit_sigmoid(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
+def _broken_up(text: str, landmarks: tuple[str, ...]) -> str:
+    """The text with a dot inside each word that begins with a landmark."""
+    starts = "|".join(sorted(map(re.escape, landmarks), key=len, reverse=True))
+    return re.sub(rf"(?i)\b(?:{starts})", lambda m: f"{m[0][:2]}.{m[0][2:]}", text)
+
+
 def train(texts: list[str], toxic: np.ndarray, share: float) -> ToxicityModel | float:
     """A model from labelled texts; ``share`` is how often toxic texts occur
     outside the sample.  Without a toxic text or any telling word, that share
@@ -188,6 +194,9 @@ def train(texts: list[str], toxic: np.ndarray, share: float) -> ToxicityModel |
     landmarks = pick_landmarks(texts, toxic) if toxic.any() else ()
     if not landmarks:
         return share
+    # Broken-up copies teach the machine that a landmark counts with a gap in it too.
+    broken = [b for t, bad in zip(texts, toxic) if bad and (b := _broken_up(t, landmarks)) != t]
+    texts, toxic = texts + broken, np.concatenate([toxic, np.ones(len(broken), bool)])
     likeness = _Likeness(landmarks)
     own = subsequence_kernel(likeness.codes[0], likeness.codes) / likeness.full
     own = (np.minimum(own, own.T).clip(0, 1)) ** SHARPNESS
