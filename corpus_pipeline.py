@@ -29,7 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near copies the document with the smallest id stays.
-    Documents without words, or without an id, are nobody's copy."""
+    Documents without words, or without an id, are nobody's copy.  Rows that
+    repeat an id are one document and stay or go together."""
     groups = similar_groups(docs)
     copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)

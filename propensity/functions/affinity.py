@@ -4,9 +4,9 @@ The affinity of a probe string to an item's set of location strings is the
 longest prefix the probe shares with any of them.  Comparing every probe with
 every location of its item would emit all pairs within an item, which explodes
 for an item with many locations and many probing candidates.  Instead both
-sides are expanded into their prefixes of length 1..max_len and joined on
+sides are expanded into all their prefixes and joined on
 (item, length, prefix): each probe meets at most one row per length, so the
-join output is bounded by ``max_len`` rows per probe whatever the item's size.
+join output is bounded by the length of the probe whatever the item's size.
 The affinity is the greatest matched length.
 """
 
@@ -16,16 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _prefixes(df: DataFrame, keys: list[str], text: str, max_len: int) -> DataFrame:
-    lengths = F.sequence(F.lit(1), F.least(F.length(F.col(text)), F.lit(max_len)))
+def _prefixes(df: DataFrame, keys: list[str], text: str) -> DataFrame:
+    lengths = F.sequence(F.lit(1), F.length(F.col(text)))
     return (df.filter(F.col(text).isNotNull() & (F.length(F.col(text)) > 0))
             .select(*keys, text, F.explode(lengths).alias("prefix_len"))
             .withColumn("prefix", F.substring(F.col(text), F.lit(1), F.col("prefix_len"))))
 
 
-def prefix_affinity(probes: DataFrame, targets: DataFrame, max_len: int,
-                    item: str = "item_id", probe: str = "probe",
-                    target: str = "target") -> DataFrame:
+def prefix_affinity(probes: DataFrame, targets: DataFrame, item: str = "item_id",
+                    probe: str = "probe", target: str = "target") -> DataFrame:
     """Best common-prefix length of each distinct (item, probe) against the
     item's targets.
 
@@ -33,8 +32,8 @@ def prefix_affinity(probes: DataFrame, targets: DataFrame, max_len: int,
     character with some target; callers default the rest to 0.  Comparison is
     character by character as stored, so case matters.
     """
-    probe_side = _prefixes(probes.select(item, probe).distinct(), [item], probe, max_len)
-    target_side = (_prefixes(targets.select(item, target).distinct(), [item], target, max_len)
+    probe_side = _prefixes(probes.select(item, probe).distinct(), [item], probe)
+    target_side = (_prefixes(targets.select(item, target).distinct(), [item], target)
                    .select(item, "prefix_len", "prefix").distinct())
     matched = probe_side.join(target_side, [item, "prefix_len", "prefix"], "inner")
     return matched.groupBy(item, probe).agg(F.max("prefix_len").cast("bigint").alias("affinity"))

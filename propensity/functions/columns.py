@@ -11,8 +11,6 @@ KEY = ["user_id", "item_id", "category"]
 
 # Characters of a geohash that make up its region.
 REGION_LENGTH = 5
-# Longest geohash precision in use; full-geohash affinities are capped here.
-GEOHASH_MAX_LENGTH = 12
 
 
 def known_geohash(col: str | Column = "geohash") -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.affinity import prefix_affinity
-from ..functions.columns import GEOHASH_MAX_LENGTH, KEY, REGION_LENGTH, known_geohash, region
+from ..functions.columns import KEY, known_geohash, region
 
 
 def assign_regions(actions: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def region_affinities(rows: DataFrame, catalog: DataFrame,
         part = rows.select("item_id", F.col(col).alias("probe"))
         probes = part if probes is None else probes.union(part)
     targets = item_region_rows(catalog).withColumnRenamed("region", "target")
-    affinity = prefix_affinity(probes, targets, REGION_LENGTH)
+    affinity = prefix_affinity(probes, targets)
     out = rows
     for col, name in columns:
         out = _attach_affinity(out, affinity, col, name)
@@ -173,8 +173,7 @@ def geohash_affinity(candidates: DataFrame, locations: DataFrame,
     rows = pair_geohash_with_fallback(candidates, locations)
     targets = (catalog.select("item_id", known_geohash("geohash").alias("target"))
                .filter(F.col("target").isNotNull()))
-    affinity = prefix_affinity(rows.select("item_id", F.col("geohash").alias("probe")),
-                               targets, GEOHASH_MAX_LENGTH)
+    affinity = prefix_affinity(rows.select("item_id", F.col("geohash").alias("probe")), targets)
     out = _attach_affinity(rows, affinity, "geohash", "geo_geohash_affinity")
     return out.select(*KEY, "geo_geohash_affinity")
 

@@ -21,10 +21,13 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import KEY
 from . import store
 from .matrix import FEATURE_COLUMNS
 
 MODEL_SEED = 42
+# Rows that one task of a fit holds, about.
+ROWS_PER_PARTITION = 20_000
 
 # Forest: 400 depth-5 regression trees, 32 bins, a third of the features
 # tried per split, bootstrap rows.
@@ -72,28 +75,27 @@ def pipeline(model: str) -> Pipeline:
     return Pipeline(stages=stages)
 
 
-def _require_both_classes(training: DataFrame) -> None:
+def _require_both_classes(training: DataFrame) -> int:
+    """The number of training rows; both labels have to occur."""
     counts = {r["label"]: r["n"] for r in training.groupBy("label").agg(
         F.count(F.lit(1)).alias("n")).collect()}
     if not counts.get(1.0) or not counts.get(0.0):
         raise ValueError(
             f"the training set needs both classes to fit a model; label counts: {counts}")
+    return sum(counts.values())
 
 
-def fit_input(training: DataFrame) -> DataFrame:
-    """The training rows spread over at least every core and kept in memory
-    for the iterative fit.  A training set is bounded by the sampling rate
-    times the positives, so caching it is safe; a small one read from few
-    files would otherwise leave most cores idle."""
-    cores = training.sparkSession.sparkContext.defaultParallelism
-    if training.rdd.getNumPartitions() < cores:
-        training = training.repartition(cores)
-    return training.persist()
+def fit_input(training: DataFrame, rows: int) -> DataFrame:
+    """The training rows, kept in memory for the iterative fit and always dealt
+    and ordered by key, so that a fit does not depend on the number of cores.
+    A training set is bounded by the sampling rate times the positives, so
+    caching it is safe."""
+    parts = max(8, -(-rows // ROWS_PER_PARTITION))
+    return training.repartition(parts, *KEY).sortWithinPartitions(*KEY).persist()
 
 
 def fit_pipeline(training: DataFrame, model: str) -> PipelineModel:
-    _require_both_classes(training)
-    rows = fit_input(training)
+    rows = fit_input(training, _require_both_classes(training))
     try:
         return pipeline(model).fit(rows)
     finally:

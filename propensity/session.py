@@ -2,20 +2,19 @@
 
 Jobs that persist intermediate results (training sets, fitted models, ingest
 tables, streaming progress) write below one work root.  On a cluster that root
-must be shared storage, so it is taken from the session: ``propensity.work.dir``
+must be shared storage, so it is taken from the session: ``spark.propensity.work.dir``
 if set, else a ``propensity`` folder below ``spark.checkpoint.dir``.  Only a
 local-mode session with neither setting gets a private scratch folder.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-WORK_DIR_CONF = "propensity.work.dir"
+WORK_DIR_CONF = "spark.propensity.work.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings that matter at scale: adaptive execution re-plans joins from runtime
@@ -82,15 +81,17 @@ def work_root(spark: SparkSession) -> str:
 
 # Version of the persisted-state layout; a change of what jobs persist moves
 # them to fresh folders instead of reusing state written by older code.
-STATE_VERSION = "v3"
+STATE_VERSION = "v4"
 
 
-def dataset_tag(data_dir: str) -> str:
-    """A short stable name for an input folder, so runs over different inputs
-    never share persisted state."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+def dataset_tag(spark: SparkSession, data_dir: str) -> str:
+    """A short name for what an input folder holds: its files' full paths, sizes
+    and times.  Once a table is replaced, no run reuses state of the old one."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(data_dir)
+    return files.select(F.lower(F.hex(F.coalesce(F.bit_xor(
+        F.xxhash64("path", "length", "modificationTime")), F.lit(0))))).first()[0]
 
 
 def work_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Persisted-state folder for one job over one input folder."""
-    return "/".join([work_root(spark), STATE_VERSION, dataset_tag(data_dir), *parts])
+    return "/".join([work_root(spark), STATE_VERSION, dataset_tag(spark, data_dir), *parts])

@@ -24,12 +24,12 @@ from ..plans import store
 BEHAVIOR_FIELDS = ["user_id", "item_id", "behavior_type", "user_geohash", "item_category", "time"]
 CATALOG_FIELDS = ["item_id", "item_geohash", "item_category"]
 
-BEHAVIOR_COLUMNS = ["user_id", "item_id", "behavior", "geohash", "category", "ts", "file",
-                    "line_no"]
-CATALOG_COLUMNS = ["item_id", "geohash", "category", "file", "line_no"]
+BEHAVIOR_SCHEMA = ("user_id bigint, item_id bigint, behavior int, geohash string, category bigint, "
+                   "ts timestamp_ntz, file string, line_no bigint")
+CATALOG_SCHEMA = "item_id bigint, geohash string, category bigint, file string, line_no bigint"
 
-_INTEGER = r"^[0-9]+$"
-_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{1,2})$"
+_INTEGER = r"^[0-9]+\z"
+_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{1,2})\z"
 
 
 def number_lines(files: DataFrame) -> DataFrame:
@@ -60,13 +60,14 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def relative_name(file_path: Column, root: str) -> Column:
-    """A file's path below ``root`` (both as qualified URIs)."""
-    return F.substring(file_path, len(root) + 1, 1 << 30)
+    """A file's path below the qualified ``root``; the file's own path is URL-encoded."""
+    decoded = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+    return F.substring(decoded, len(root) + 1, 1 << 30)
 
 
 def clean_text(line: Column) -> Column:
     """Remove one trailing carriage return and a leading byte-order mark."""
-    no_cr = F.regexp_replace(line, "\\r$", "")
+    no_cr = F.regexp_replace(line, r"\r\z", "")
     return F.regexp_replace(no_cr, "^\ufeff", "")
 
 
@@ -127,8 +128,8 @@ def parse_catalog_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return typed, quarantine
 
 
-PARSERS = {"behavior": (parse_behavior_lines, BEHAVIOR_COLUMNS),
-           "catalog": (parse_catalog_lines, CATALOG_COLUMNS)}
+PARSERS = {"behavior": (parse_behavior_lines, BEHAVIOR_SCHEMA),
+           "catalog": (parse_catalog_lines, CATALOG_SCHEMA)}
 
 
 def write_by_file(df: DataFrame, path: str) -> None:
@@ -137,8 +138,9 @@ def write_by_file(df: DataFrame, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(path))
 
 
-def read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A loaded table; one that no good line has reached yet is empty."""
+    return spark.read.schema(schema).parquet(path).drop("source_file")
 
 
 def load_files(spark: SparkSession, lines: DataFrame, kind: str, target: str) -> DataFrame:
@@ -147,7 +149,7 @@ def load_files(spark: SparkSession, lines: DataFrame, kind: str, target: str) ->
     ``target`` receives ``rows`` (typed), ``quarantine`` and ``loaded`` (the
     load log) folders.  Returns the typed table.
     """
-    parse, columns = PARSERS[kind]
+    parse, schema = PARSERS[kind]
     log_path = f"{target}/loaded"
     pending = lines
     if store.finished(spark, log_path):
@@ -164,5 +166,5 @@ def load_files(spark: SparkSession, lines: DataFrame, kind: str, target: str) ->
     # Partition-overwrite writes leave no _SUCCESS marker at the table root;
     # the load log is the record of finished files.
     if not store.exists(spark, f"{target}/rows"):
-        return parse(lines.limit(0))[0].select(*columns)
-    return read_table(spark, f"{target}/rows", columns)
+        return spark.createDataFrame([], schema)
+    return read_table(spark, f"{target}/rows", schema)

@@ -16,6 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ..plans import store
 from ..sources import text_ingest
 
+# Files that keep an old modification time, such as a backfill, are loaded too.
+ANY_AGE = "36500d"
+
 
 def delivered_lines_stream(spark: SparkSession, landing_dir: str,
                            files_per_batch: int = 1) -> DataFrame:
@@ -24,6 +27,7 @@ def delivered_lines_stream(spark: SparkSession, landing_dir: str,
     root = store.qualified(spark, landing_dir).rstrip("/") + "/"
     raw = (spark.readStream.format("text").option("wholetext", True)
            .option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", True)
+           .option("maxFileAge", ANY_AGE)
            .load(landing_dir))
     named = raw.select(
         text_ingest.relative_name(F.col("_metadata.file_path"), root).alias("file"), "value")
@@ -51,5 +55,5 @@ def start_ingest(lines: DataFrame, kind: str, target: str, checkpoint: str,
 
 
 def ingested_rows(spark: SparkSession, target: str, kind: str = "behavior") -> DataFrame:
-    _, columns = text_ingest.PARSERS[kind]
-    return text_ingest.read_table(spark, f"{target}/rows", columns)
+    _, schema = text_ingest.PARSERS[kind]
+    return text_ingest.read_table(spark, f"{target}/rows", schema)

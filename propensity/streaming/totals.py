@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.columns import KEY
 from ..operators.prepare import exclude_days
 from ..sources.tables import ACTION_COLUMNS
+from .ingest import ANY_AGE
 
 ACTIONS_SCHEMA = ("user_id bigint, item_id bigint, behavior int, geohash string, "
                   "category bigint, ts timestamp_ntz, loaded_at timestamp_ntz")
@@ -29,7 +30,7 @@ PAIR_TOTAL_COLUMNS = ["events", "buys", "favorites", "carts", "last_ts"]
 def actions_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Parquet action files landing below ``landing_dir``, oldest first."""
     return (spark.readStream.schema(ACTIONS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", True).parquet(landing_dir).select(*ACTION_COLUMNS))
+            .option("recursiveFileLookup", True).option("maxFileAge", ANY_AGE).parquet(landing_dir).select(*ACTION_COLUMNS))
 
 
 def pair_totals_updates(actions: DataFrame, excluded: Iterable[dt.date]) -> DataFrame:

@@ -62,7 +62,7 @@ def test_prefix_affinity_handles_short_strings(spark):
     targets = spark.createDataFrame([(1, "9q8yyk8"), (1, "9q8"), (2, "X")],
                                     "item_id bigint, target string")
     got = {(r.item_id, r.probe): r.affinity
-           for r in prefix_affinity(probes, targets, 12).collect()}
+           for r in prefix_affinity(probes, targets).collect()}
     assert got == {(1, "9q8"): 3, (1, "9q8yyk8"): 7}
 
 
