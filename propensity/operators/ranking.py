@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import KEY, key_text, safe_ratio
@@ -64,8 +64,11 @@ def period_metrics(ranked: DataFrame, purchases: DataFrame, period: str, k: int,
                     "precision", "recall", "f1")
 
 
+def delivery_line() -> Column:
+    """A recommendation as ``user_id,item_id``."""
+    return F.concat_ws(",", F.col("user_id").cast("string"), F.col("item_id").cast("string"))
+
+
 def format_recommendations(ranked: DataFrame) -> DataFrame:
     """Ranked rows as ``user_id,item_id`` lines; order and repeats kept."""
-    return ranked.select(
-        "rank", F.concat_ws(",", F.col("user_id").cast("string"),
-                            F.col("item_id").cast("string")).alias("line"))
+    return ranked.select("rank", delivery_line().alias("line"))

@@ -21,19 +21,16 @@ def class_balance(labelled: DataFrame, rate: int) -> DataFrame:
     return counts.select("positives", "negatives", fraction.alias("fraction"))
 
 
-def downsample_negatives(labelled: DataFrame, rate: int, seed: int = SAMPLING_SEED,
-                         balance_from: DataFrame | None = None) -> DataFrame:
+def downsample_negatives(labelled: DataFrame, rate: int, seed: int = SAMPLING_SEED) -> DataFrame:
     """All positives plus each negative whose key draw falls below the keep
     fraction.  The draw is a hash of the key, so the sample is the same on
     every run and every partitioning; the ratio holds in expectation.
 
-    The balance is a one-row aggregate, joined to every row by broadcast.  It
-    is counted over ``balance_from`` when given: a narrow (key, label) frame
-    with the same rows as ``labelled``, so that a wide feature table is not
-    built twice just to count labels.
+    The balance is a one-row aggregate, joined to every row by broadcast.
+    ``labelled`` is read twice for it, so sample bare keys before joining
+    features to them.
     """
-    balance = F.broadcast(class_balance(
-        labelled if balance_from is None else balance_from, rate).select("fraction"))
+    balance = F.broadcast(class_balance(labelled, rate).select("fraction"))
     keep = (F.col("label") == 1.0) | (
         (F.col("label") == 0.0) & (sampling_draw(seed) < F.coalesce(F.col("fraction"), F.lit(0.0))))
     return labelled.crossJoin(balance).filter(keep).drop("fraction")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import KEY
-from ..operators import labels, ranking, sampling
+from ..operators import ranking
 from ..operators.activity import Activity
 from ..operators.prepare import exclude_days
 from ..session import work_dir
@@ -71,28 +71,20 @@ class Run:
                                                     f"{self.work}/models/{name}")
         return self._models[name]
 
-    def labelled_rows(self, period: str) -> DataFrame:
-        """The period's labelled feature matrix.  The train period's feeds both
-        the training sample and in-sample scoring, so it is stored once."""
-        if period not in self._matrices:
-            rows = matrix.labelled_matrix(self.period(period))
-            if period == "train":
-                rows = store.materialize(rows, "train_matrix", self.scratch)
-            self._matrices[period] = rows
-        return self._matrices[period]
-
     def training_set(self) -> DataFrame:
         """The train period's labelled, down-sampled feature rows, written once."""
-        def build() -> DataFrame:
-            data = self.period("train")
-            return sampling.downsample_negatives(self.labelled_rows("train"),
-                                                 data.period.neg_per_pos,
-                                                 balance_from=data.labelled)
-        return store.parquet_step(self.spark, f"{self.work}/training_set", build)
+        return store.parquet_step(self.spark, f"{self.work}/training_set",
+                                  lambda: matrix.training_set(self.period("train")))
 
     def scoring_rows(self, period: str) -> DataFrame:
-        """The period's catalog candidates with features and labels."""
-        return labels.in_catalog(self.labelled_rows(period), self.period(period).catalog)
+        """The period's catalog candidates with features and labels.  Several
+        models may score the train period's, so these are stored once."""
+        if period not in self._matrices:
+            rows = matrix.catalog_rows(self.period(period))
+            if period == "train":
+                rows = store.materialize(rows, "train_catalog_rows", self.scratch)
+            self._matrices[period] = rows
+        return self._matrices[period]
 
     def ranked(self, name: str, period: str, k: int | None = None) -> DataFrame:
         """Top-k catalog candidates of ``period`` by model ``name``."""
@@ -120,9 +112,8 @@ class Run:
         lines_path = f"{self.work}/recommendations/{period}_lines"
 
         def build() -> DataFrame:
-            ranked = self.ranked(PRODUCTION_MODEL, period)
-            lines = ranking.format_recommendations(ranked).select("rank", "line")
-            return ranked.join(lines, "rank").select("rank", *KEY, "score", "line")
+            return self.ranked(PRODUCTION_MODEL, period).select(
+                "rank", *KEY, "score", ranking.delivery_line().alias("line"))
 
         out = store.parquet_step(self.spark, ranked_path, build)
         if not store.finished(self.spark, lines_path):

@@ -4,10 +4,9 @@ labelled, down-sampled training set drawn from it."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ..functions.columns import KEY
-from ..operators import features, sampling
+from ..operators import features, labels, sampling
 from ..operators.geo import REGION_FEATURES
 from .context import PeriodData
 
@@ -18,8 +17,9 @@ FEATURE_COLUMNS = (features.columns_of("pair") + features.columns_of("item")
                    + GEO_COLUMNS + features.columns_of("user"))
 
 
-def feature_matrix(data: PeriodData) -> DataFrame:
-    """All candidates of the period with the four feature blocks.
+def feature_matrix(data: PeriodData, chosen: DataFrame | None = None) -> DataFrame:
+    """All candidates of the period with the four feature blocks, or only the
+    ``chosen`` ones (distinct keys, whose other columns are kept).
 
     The candidate block and the geo block share the candidate key and are
     joined first; the item and user blocks are then star-joined on their ids.
@@ -29,26 +29,26 @@ def feature_matrix(data: PeriodData) -> DataFrame:
     and broadcasts a block whose runtime size turns out small.
     """
     pairs = data.pair_features()
+    if chosen is not None:
+        pairs = chosen.join(pairs, KEY, "inner")
     geo = data.geo_features()
     items = data.item_features()
     users = data.user_features()
     return (pairs.join(geo, KEY, "inner")
             .join(items, "item_id", "inner")
             .join(users, "user_id", "inner")
-            .select(*KEY, *FEATURE_COLUMNS))
-
-
-def labelled_matrix(data: PeriodData) -> DataFrame:
-    """The feature matrix with the next-day purchase label."""
-    marked = data.purchases.select(*KEY, F.lit(1.0).alias("_bought"))
-    return (feature_matrix(data).join(marked, KEY, "left")
-            .withColumn("label", F.coalesce(F.col("_bought"), F.lit(0.0)))
-            .drop("_bought"))
+            .select(*KEY, *FEATURE_COLUMNS,
+                    *[c for c in (chosen.columns if chosen is not None else ()) if c not in KEY]))
 
 
 def training_set(data: PeriodData, rate: int | None = None) -> DataFrame:
     """Labelled candidates of all items with every positive and a
-    reproducible sample of negatives (about ``rate`` per positive)."""
+    reproducible sample of negatives (about ``rate`` per positive).  The
+    sample is drawn from the bare keys, so only kept rows get features."""
     rate = data.period.neg_per_pos if rate is None else rate
-    return sampling.downsample_negatives(labelled_matrix(data), rate,
-                                         balance_from=data.labelled)
+    return feature_matrix(data, sampling.downsample_negatives(data.labelled, rate))
+
+
+def catalog_rows(data: PeriodData) -> DataFrame:
+    """The candidates that may be ranked, with features and labels."""
+    return feature_matrix(data, labels.in_catalog(data.labelled, data.catalog))
