@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 
 # log2 of the sketch's register count: 2^14 registers give about 0.8% error.
 SKETCH_LG_K = 14
+# Counts up to this many are checked by a second, smaller sketch.
+SMALL, SMALL_LG_K = 150, 12
 
 
 def _estimate(value: Column) -> Column:
-    est = F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_LG_K)).cast("double")
-    return F.coalesce(est, F.lit(0.0))
+    """Distinct values.  Two values share a coupon about once in 2^26 pairs and
+    then count as one; a second sketch, over other hashes, finds them apart."""
+    estimate = lambda v, lg_k: F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_k)).cast("double")
+    est = estimate(value, SKETCH_LG_K)
+    again = estimate(F.when(value.isNotNull(), F.xxhash64(value)), SMALL_LG_K)
+    return F.coalesce(F.when(est <= SMALL, F.greatest(est, again)).otherwise(est), F.lit(0.0))
 
 
 def _at_least_one(estimate: Column, present: Column) -> Column:
