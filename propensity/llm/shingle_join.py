@@ -193,7 +193,8 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         "signature", F.lit(True).alias("crowded"))
     spare = nonempty.groupBy("node").agg(F.min("spare").alias("spare"))
     marked = apart.join(crowded, "signature", "left")
-    needing = (marked.where("crowded").groupBy("node").count().join(spare, "node")
+    # A pair's sets may each be apart on other segments, so all crowded ones count.
+    needing = (placed.join(crowded, "signature").groupBy("node").count().join(spare, "node")
                .where(F.col("count") > F.col("spare")).select("node", F.lit(True).alias("needs")))
     asking = marked.join(needing, "node", "left").where("crowded is null or needs")
     # Distances to the leader may differ by 0.2 at most, so only neighbouring bands meet.

@@ -61,6 +61,17 @@ def test_groups_of_an_empty_table_and_of_repeated_rows(spark):
     assert sorted(r.component_id for r in similar_groups(spark.createDataFrame(rows, schema)).collect()) == [1, 1, 1, 3]
 
 
+def test_near_copies_meet_though_many_short_texts_share_their_phrases(spark):
+    core = [f"{c}26" for c in "abcdefghijklm"]
+    # The words are chosen so that the first two texts share two segments: each is
+    # tied to the leader of one, and over 32 other texts hold each.
+    texts = [[*core, "n4"], [*core, "n0"], ["p2978", *core, "n4"], ["p4605", *core, "n0"]]
+    texts += [phrase + [f"{c}{i}" for c in "vwxyz"] for phrase in (core[:6], core[2:8]) for i in range(150)]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == expected_groups(dict(rows))
+
+
 def test_neighbours_equal_a_comparison_of_all_vectors(spark):
     draw = random.Random(2)
     vectors = [(i, [draw.gauss(0, 1) for _ in range(6 if i % 10 else 3)], "x") for i in range(300)]
