@@ -162,14 +162,15 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     A-Z; a text of fewer words is one shingle, a null or wordless text none, and
     links with nothing.  Documents link when their sets have a Jaccard
     similarity of at least 0.8; a component is named by its smallest id.  Rows
-    that repeat an id belong to one node, whatever their texts.
+    that repeat an id belong to one node, whatever their texts.  Rows without an
+    id link with nothing and have no component.
     """
     spark = documents.sparkSession
     scratch = store.new_scratch(spark)
     documents = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     described = store.materialize(documents.mapInArrow(_describe, SETS), "described", scratch)
     join = _Join(documents, described, scratch)
-    nonempty = described.where("n > 0")
+    nonempty = described.where("n > 0 and doc_id is not null")
 
     # Every set that shares a segment with others, beside the segment's leader.
     order = Window.partitionBy("signature").orderBy("node")

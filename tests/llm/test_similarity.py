@@ -72,6 +72,17 @@ def test_near_copies_meet_though_many_short_texts_share_their_phrases(spark):
     assert {r.doc_id: r.component_id for r in found} == expected_groups(dict(rows))
 
 
+def test_rows_without_an_id_part_no_near_copies(spark):
+    rows = []
+    for i in range(0, 60, 2):
+        words = [f"{i}w{j}" for j in range(30)]
+        rows += [(i, " ".join([*words, "x"])), (i + 1, " ".join(["y", *words])), (None, " ".join(words))]
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found if r.doc_id is not None) == [
+        (i, i - i % 2) for i in range(60)]
+    assert [(r.n_shingles, r.component_id) for r in found if r.doc_id is None] == [(26, None)] * 30
+
+
 def test_neighbours_equal_a_comparison_of_all_vectors(spark):
     draw = random.Random(2)
     vectors = [(i, [draw.gauss(0, 1) for _ in range(6 if i % 10 else 3)], "x") for i in range(300)]
