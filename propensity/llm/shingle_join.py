@@ -137,7 +137,7 @@ class _Join:
     scratch: str
 
     def compare(self, pairs: DataFrame, name: str) -> DataFrame:
-        """``a, b, distance, linked`` for pairs of nodes, from their whole texts."""
+        """``a, b, distance, band, linked`` for pairs of nodes, from their whole texts."""
         involved = pairs.select(F.col("a").alias("node")).unionByName(
             pairs.select(F.col("b").alias("node"))).distinct()
         readers = (self.described.select("node", "doc_id").join(involved, "node", "left_semi")
@@ -152,6 +152,8 @@ class _Join:
         union = F.col("sizes") - F.col("common")
         return store.materialize(compared.select(
             "a", "b", (1 - F.col("common") / union).alias("distance"),
+            # From whole numbers, so that a distance of exactly 0.2 is in band 1.
+            F.floor(5 * (union - F.col("common")) / union).cast("int").alias("band"),
             (100 * F.col("common") >= 80 * union).alias("linked")), name, self.scratch)
 
 
@@ -183,11 +185,11 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
     # Sets that their leader did not tie to its group still have to meet the others.
     of = lambda name, alias: groups.select(F.col("node").alias(name), F.col("component").alias(alias))
-    placed = (met.join(stars.select(F.col("a").alias("node"), F.col("b").alias("leader"), "distance"),
+    placed = (met.join(stars.select(F.col("a").alias("node"), F.col("b").alias("leader"), "distance", "band"),
                        ["node", "leader"])
               .join(of("node", "own"), "node", "left").join(of("leader", "led"), "leader", "left")
               .withColumn("own", F.coalesce("own", "node")).withColumn("led", F.coalesce("led", "leader"))
-              .select("signature", "node", "distance", "own", (F.col("own") != F.col("led")).alias("apart")))
+              .select("signature", "node", "distance", "band", "own", (F.col("own") != F.col("led")).alias("apart")))
     placed = store.materialize(placed, "placed", scratch)
     apart = placed.where("apart")
     crowded = apart.groupBy("signature").count().where(F.col("count") > CROWDED).select(
@@ -199,11 +201,11 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                .where(F.col("count") > F.col("spare")).select("node", F.lit(True).alias("needs")))
     asking = marked.join(needing, "node", "left").where("crowded is null or needs")
     # Distances to the leader may differ by 0.2 at most, so only neighbouring bands meet.
-    band = F.floor(F.col("distance") * 5).cast("int")
+    band = F.col("band")
     left = asking.select("signature", F.col("node").alias("a"), F.col("own").alias("own_a"),
                          F.col("distance").alias("da"), F.explode(F.array(band - 1, band, band + 1)).alias("band"))
     right = placed.select("signature", F.col("node").alias("b"), F.col("own").alias("own_b"),
-                          F.col("distance").alias("db"), band.alias("band"), F.col("apart").alias("apart_b"))
+                          F.col("distance").alias("db"), "band", F.col("apart").alias("apart_b"))
     rest = (left.join(right, ["signature", "band"])
             .where((F.col("own_a") != F.col("own_b")) & (F.abs(F.col("da") - F.col("db")) <= 0.2 + 1e-9)
                    & (~F.col("apart_b") | (F.col("a") < F.col("b"))))

@@ -83,6 +83,15 @@ def test_rows_without_an_id_part_no_near_copies(spark):
     assert [(r.n_shingles, r.component_id) for r in found if r.doc_id is None] == [(26, None)] * 30
 
 
+def test_texts_exactly_similar_enough_are_linked(spark):
+    rows = []
+    for i in range(0, 300, 3):
+        words = [f"{i}w{j}" for j in range(14)]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words[:12])), (i + 2, " ".join(words[2:]))]
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 3 for i in range(300)}
+
+
 def test_neighbours_equal_a_comparison_of_all_vectors(spark):
     draw = random.Random(2)
     vectors = [(i, [draw.gauss(0, 1) for _ in range(6 if i % 10 else 3)], "x") for i in range(300)]
