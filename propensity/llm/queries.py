@@ -3,19 +3,21 @@ of session and folder that returns one digest row per result."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans import store
+from ..session import STATE_VERSION, work_root
 from . import chat, credentials
 from .decontamination import benchmark_overlap
 from .language import language_classifier
 from .neighbours import nearest_neighbours
 from .packing import cut_pieces, pack_pieces
 from .personal_data import KINDS, personal_data_finder
-from .sharding import assign_shards, rebalance, slot_bytes, slot_of
+from .sharding import assign_shards, rebalance_stored, slot_bytes, slot_of
 from .shingle_join import similar_groups
 from .toxicity import toxicity_scorer
 
@@ -73,12 +75,16 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents in shards of nearly equal bytes, by way of virtual slots."""
+    """Documents in shards of nearly equal bytes, by way of virtual slots.  The
+    folder's slot map is kept, so that new documents move few of the old ones."""
     text = F.coalesce(F.col("text"), F.lit(""))
     records = table(spark, folder, "documents").select(
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), slot_of(F.col("doc_id")).alias("virtual_slot"))
-    slots = rebalance(None, slot_bytes(records, "virtual_slot", "size"), SHARDS)
+    # Named by the folder's path alone: the map outlives changes of its content.
+    name = hashlib.sha256(store.qualified(spark, folder).encode()).hexdigest()[:16]
+    slots = rebalance_stored(spark, f"{work_root(spark)}/{STATE_VERSION}/slot_maps/{name}",
+                             slot_bytes(records, "virtual_slot", "size"), SHARDS)
     return assign_shards(records, "size", slots).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
         F.col("position").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")

@@ -10,27 +10,31 @@ from __future__ import annotations
 import heapq
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..plans import store
+
 SLOTS = 4096
 
 
 @dataclass(frozen=True)
 class SlotMap:
-    """Which shard holds each slot; every edit makes the next version."""
+    """Which shard holds each slot, and the bytes each slot held when the map was
+    made; every edit makes the next version."""
 
     version: int
     shards: int
     shard_of: tuple[int, ...]
+    sizes: tuple[int, ...]
 
     def column(self, slot: Column) -> Column:
         return F.element_at(F.array(*map(F.lit, self.shard_of)), slot + 1)
 
     def table(self, spark) -> DataFrame:
-        """The map as rows, to be stored beside the shards."""
-        return spark.createDataFrame([(self.version, s, d) for s, d in enumerate(self.shard_of)],
-                                     "version int, virtual_slot int, shard int")
+        """The map as one row, so that a version is stored whole or not at all."""
+        return spark.createDataFrame([(self.version, self.shards, list(self.shard_of), list(self.sizes))],
+                                     "version int, shards int, shard_of array<int>, sizes array<long>")
 
 
 def slot_of(*keys: Column, slots: int = SLOTS) -> Column:
@@ -48,8 +52,10 @@ def rebalance(current: SlotMap | None, sizes: list[int], shards: int) -> SlotMap
 
     Slots stay where they are while their shard has room for an equal share;
     the rest, largest first, go to the emptiest shard.  Without a current map
-    all slots are dealt that way.
+    all slots are dealt that way.  Equal sizes and shards leave the map as it is.
     """
+    if current and (current.shards, current.sizes) == (shards, tuple(sizes)):
+        return current
     share = sum(sizes) / shards
     placed, load, homeless = [-1] * len(sizes), [0] * shards, []
     for slot in sorted(range(len(sizes)), key=lambda s: (-sizes[s], s)):
@@ -64,7 +70,20 @@ def rebalance(current: SlotMap | None, sizes: list[int], shards: int) -> SlotMap
         held, shard = emptiest[0]
         placed[slot] = shard
         heapq.heapreplace(emptiest, (held + sizes[slot], shard))
-    return SlotMap(current.version + 1 if current else 1, shards, tuple(placed))
+    return SlotMap(current.version + 1 if current else 1, shards, tuple(placed), tuple(sizes))
+
+
+def rebalance_stored(spark: SparkSession, path: str, sizes: list[int], shards: int) -> SlotMap:
+    """Rebalances the last map stored at ``path``, if any, and stores the result
+    there as its next version."""
+    current = None
+    if store.finished(spark, path):
+        last = spark.read.parquet(path).orderBy(F.desc("version"), "shards", "shard_of").first()
+        current = SlotMap(last.version, last.shards, tuple(last.shard_of), tuple(last.sizes))
+    slots = rebalance(current, sizes, shards)
+    if slots != current:
+        slots.table(spark).coalesce(1).write.mode("append").parquet(path)
+    return slots
 
 
 def assign_shards(records: DataFrame, size_col: str, slots: SlotMap,

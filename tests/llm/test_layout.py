@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from propensity.llm import chat
 from propensity.llm.packing import cut_pieces, pack_pieces, packing_patterns
+from propensity.llm.queries import balanced_shards
 from propensity.llm.sharding import assign_shards, rebalance, slot_bytes, slot_of
 
 
@@ -64,6 +65,18 @@ def test_shards_hold_equal_bytes_and_rebalancing_moves_few_slots(spark):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_new_documents_move_few_of_the_old_ones(spark, scratch):
+    def shards(first: int, end: int) -> dict[int, int]:
+        texts = spark.range(first, end).select(F.col("id").alias("doc_id"), F.repeat(
+            F.lit("x"), (F.col("id") % 50).cast("int")).alias("text"))
+        texts.write.mode("append").parquet(f"{scratch}/documents.parquet")
+        return {r.doc_id: r.shard for r in balanced_shards(spark, scratch).select("doc_id", "shard").collect()}
+
+    before, after = shards(0, 20000), shards(20000, 22000)
+    assert len(after) == 22000 and sum(after[d] != s for d, s in before.items()) < 0.2 * len(before)
+    assert shards(0, 0) == after
+
+
 def test_sharding_an_empty_table(spark):
     records = spark.createDataFrame([], "doc_id long, size long, virtual_slot int")
     assert assign_shards(records, "size", rebalance(None, slot_bytes(records, "virtual_slot", "size"), 3)).count() == 0
