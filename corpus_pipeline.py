@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.llm.decontamination import benchmark_overlap
+from propensity.llm.decontamination import with_overlap
 from propensity.llm.packing import cut_pieces, pack_pieces
 from propensity.llm.personal_data import personal_data_finder
 from propensity.llm.queries import TOXIC_FROM, table, tokenizer_file
@@ -38,8 +38,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that repeat a passage of a test item go."""
-    overlap = benchmark_overlap(table(spark, folder, "benchmark"))
-    return docs.where(overlap("text")["n_hit"] == 0)
+    found = with_overlap(docs, table(spark, folder, "benchmark"))
+    return found.where("overlap.n_hit = 0").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..plans import store
 from ..session import STATE_VERSION, work_root
 from . import chat, credentials
-from .decontamination import benchmark_overlap
+from .decontamination import with_overlap
 from .language import language_classifier
 from .neighbours import nearest_neighbours
 from .packing import cut_pieces, pack_pieces
@@ -53,8 +53,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats passages of test items."""
-    overlap = benchmark_overlap(table(spark, folder, "benchmark"))
-    found = table(spark, folder, "documents").select("doc_id", overlap("text").alias("o"))
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    found = with_overlap(documents, table(spark, folder, "benchmark")).select("doc_id", F.col("overlap").alias("o"))
     return found.select(
         "doc_id", "o.n_words", "o.n_hit", F.size("o.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("o.items", ","), 256).alias("items_sha256"),
