@@ -9,92 +9,18 @@ driver; both are bounded by the sequence length, not by the data.
 
 from __future__ import annotations
 
-import os
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SEQUENCE = 1024
+from .tokens import SEQUENCE
+
 #: Lengths are packed as if rounded up to a multiple of this many ids.
 GRAIN = 4
 #: Pieces that one ranking task should hold at most.
 RANKED_TOGETHER = 1_000_000
-PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-
-_CACHED_PIECES = 400_000
-_CACHES: dict[str, tuple] = {}
-# Where this matches, cutting before single spaces could part a run of white space.
-_WHITE_RUN = regex.compile(r"\s \s")
-
-
-class _Encoder:
-    """Byte-level BPE with a cache of what each space-led word becomes.
-
-    Such an encoding never joins a word to the space after it, so a text's ids
-    are its words' ids in order, and most words repeat.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.cache: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def ids(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers."""
-        if _WHITE_RUN.search(text):
-            return self._encode([text])[0]
-        first, *rest = text.split(" ")
-        words = [first, *[" " + w for w in rest]]
-        missing = list({w for w in words if w not in self.cache})
-        if missing:
-            if len(self.cache) > _CACHED_PIECES:
-                self.cache.clear()
-                missing = list(set(words))
-            self.cache.update(zip(missing, self._encode(missing)))
-        return b"".join(map(self.cache.__getitem__, words))
-
-
-def _encoder(path: str) -> _Encoder:
-    if path not in _CACHES:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _CACHES[path] = _Encoder(path)
-    return _CACHES[path]
-
-
-def cut_pieces(documents: DataFrame, tokenizer_path: str, sequence: int = SEQUENCE,
-               end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Token ids of every text plus ``end_id``, cut into full sequences and one
-    rest: ``doc_id, start, length, doc_tokens, ids`` (ids as little-endian
-    unsigned 32-bit numbers).  A null text is an empty one: only ``end_id``."""
-    end = np.array([end_id], "<u4").tobytes()
-    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
-                        ("doc_tokens", pa.int64()), ("ids", pa.binary())])
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_path)
-        for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
-                rows: list[tuple] = []
-                for doc, text in zip(part.column(0).to_pylist(), part.column(1)):
-                    ids = encoder.ids(text.as_py() or "") + end
-                    total = len(ids) // 4
-                    rows += [(doc, s, min(sequence, total - s), total, ids[4 * s:4 * (s + sequence)])
-                             for s in range(0, total, sequence)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-
-    return documents.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(cut, PIECES)
 
 
 def _best_pattern(sizes: np.ndarray, values: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:

@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 from ..plans import store
 from ..session import STATE_VERSION, work_root
 from . import chat, credentials
+from .conversation_repair import apply_repairs, conversation_digests, find_faults, plan_repairs
 from .decontamination import with_overlap
+from .importance_resampling import resample
 from .language import language_classifier
 from .neighbours import nearest_neighbours
-from .packing import cut_pieces, pack_pieces
+from .packing import pack_pieces
 from .personal_data import KINDS, personal_data_finder
+from .residual_packing import pack_residually
 from .sharding import assign_shards, rebalance_stored, slot_bytes, slot_of
 from .shingle_join import similar_groups
+from .tokens import SEQUENCE, cut_pieces
 from .toxicity import toxicity_scorer
 
 SHARDS = 40
@@ -51,6 +55,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack_pieces(store.materialize(digest, "pieces"))
 
 
+def tree_packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies; only long documents are cut."""
+    pieces = cut_pieces(table(spark, folder, "documents"), tokenizer_file(), end_id=2, rest_first=True)
+    digest = pieces.select("doc_id", F.ceil(F.col("start") / SEQUENCE).cast("int").alias("piece"), "start", "length",
+                           F.crc32("ids").alias("ids_crc32"))
+    return pack_residually(store.materialize(digest, "pieces"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats passages of test items."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
@@ -139,3 +151,19 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(joined, 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def repair_digests(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and digest of the repaired turns of each
+    conversation: ``turns`` has ``conv_id, turn, role, text``."""
+    faults = store.materialize(find_faults(turns), "faults")
+    plans = store.materialize(plan_repairs(faults), "plans")
+    digests = conversation_digests(apply_repairs(faults, plans)).withColumnRenamed("conv_id", "id")
+    return plans.join(digests, F.equal_null("conv_id", "id"), "left").select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A twentieth of the documents, drawn by their likeness to the test items."""
+    return resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -8,20 +8,22 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from propensity.llm import chat
-from propensity.llm.packing import cut_pieces, pack_pieces, packing_patterns
+from propensity.llm.packing import pack_pieces, packing_patterns
 from propensity.llm.queries import balanced_shards
+from propensity.llm.residual_packing import best_fit, pack_residually
 from propensity.llm.sharding import assign_shards, rebalance, slot_bytes, slot_of
+from propensity.llm.tokens import cut_pieces
 
 
 def test_packed_ids_give_back_every_text(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = [None, "", " ", "one  two   three \n\n four", "</s> <|endoftext|> é 漢字", "long words " * 3000]
+    texts = [None, "", " ", "one  two   three \n\n four", "</s> <|endoftext|> é 漢字", "long words " * 3000,
+             "ends in spaces  ", "\n \n", " " * 200_000, "x<|endoftext|>y", "a" * 5000]
     texts += [f"text {i} " * (1 + i % 90) for i in range(200)]
     documents = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, length int")
     packed = pack_pieces(cut_pieces(documents, path, sequence=64), sequence=64).collect()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     for doc, text in enumerate(texts):
         own = sorted((r for r in packed if r.doc_id == doc), key=lambda r: r.start)
         ids = np.concatenate([np.frombuffer(r.ids, "<u4") for r in own]).tolist()
@@ -43,6 +45,31 @@ def test_patterns_hold_exactly_the_items(spark):
     assert packed == histogram and packing_patterns({}, 64) == []
 
 
+def test_best_fit_leaves_at_most_one_bin_half_empty():
+    sizes = np.random.default_rng(3).integers(1, 65, 5000)
+    bins, offsets, fills = best_fit(sizes, 64)
+    assert fills.tolist() == np.bincount(bins, sizes).tolist() and fills.max() <= 64 and (fills <= 32).sum() <= 1
+    assert len(fills) <= 1.02 * sizes.sum() / 64 and best_fit(sizes[:0], 64)[2].tolist() == []
+
+
+def test_residual_packing_keeps_every_piece_and_merges_open_bins(spark):
+    """Pieces in many small tasks, with repeated rows, extra columns and clashing names."""
+    rows = [(i % 900, 0, 1 + (i * i) % 64, "x", -1) for i in range(3000)] + [(7, 0, 40, "x", -1)] * 500
+    pieces = spark.createDataFrame(rows, "doc_id long, start long, length long, fill string, offset int")
+    packed = pack_residually(pieces, sequence=64, together=40)
+    found = packed.collect()
+    assert packed.columns == ["doc_id", "start", "length", "fill", "sequence_id", "offset"]
+    assert sorted((r.doc_id, r.length) for r in found) == sorted((r[0], r[2]) for r in rows)
+    ends: dict[int, int] = {}
+    for r in sorted(found, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends.get(r.sequence_id, 0)
+        ends[r.sequence_id] = r.offset + r.length
+    assert max(ends.values()) <= 64 and sum(e <= 32 for e in ends.values()) <= 1
+    alone = best_fit(np.array([r[2] for r in rows]), 64)[2]
+    assert len(ends) <= 1.05 * len(alone)
+    assert pack_residually(pieces.limit(0)).count() == 0
+
+
 def test_packing_an_empty_table(spark):
     pieces = spark.createDataFrame([], "doc_id long, start long, length long")
     assert pack_pieces(pieces).count() == 0
