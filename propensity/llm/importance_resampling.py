@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,11 @@ _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _IN_WORD = np.array([48 <= b <= 57 or 97 <= b <= 122 or b >= 128 for b in range(256)])
 
 
+# Words up to this many bytes are handled all at once, longer ones one by one.
+_SHORT = 24
+_MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
+
 def _crc_shifts(longest: int) -> np.ndarray:
     """What a CRC-32 becomes after n zero bytes, for each n and each byte of it."""
     step = np.arange(256, dtype=np.uint32)
@@ -47,13 +53,24 @@ def _crc_shifts(longest: int) -> np.ndarray:
     return shifts
 
 
-# Words up to this length are compared all at once, longer ones one by one.
-_SHORT = 24
-# Likewise for joining checksums.
 _LONG = 255
 _SHIFTS = _crc_shifts(_LONG)
 
 
+def _crcs(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The CRC-32 of each run of bytes."""
+    step, value = _SHIFTS[1, 0], np.full(len(starts), 0xFFFFFFFF, np.uint32)
+    left = np.flatnonzero(lengths <= _SHORT)
+    for i in range(_SHORT):
+        left = left[lengths[left] > i]
+        now = value[left]
+        value[left] = step[(now ^ data[starts[left] + i]) & np.uint32(255)] ^ now >> np.uint32(8)
+    value = ~value
+    for i in np.flatnonzero(lengths > _SHORT):
+        value[i] = zlib.crc32(data[starts[i]:starts[i] + lengths[i]])
+    return value
+
+
 def _joined_crc(first: np.ndarray, second: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The CRC-32 of two byte strings one after the other; ``length`` is the second's."""
     moved = np.zeros(len(first), np.uint32)
@@ -108,37 +125,22 @@ class Ngrams:
     """The word n-grams of a slice of texts (null: none)."""
 
     def __init__(self, texts: pa.Array):
-        import xxhash
         data, offsets = utf8(texts)
-        data = np.frombuffer(data.tobytes().translate(_LOWER), np.uint8)
-        inside = np.concatenate([[False], _IN_WORD[data], [False]])
+        data = np.frombuffer(data.tobytes().translate(_LOWER) + bytes(_SHORT), np.uint8)
+        inside = np.concatenate([[False], _IN_WORD[data]])
         # A word also ends where its text ends.
-        edges = np.zeros(len(data) + 1, bool)
+        edges = np.zeros(len(data), bool)
         edges[offsets] = True
         starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edges))
-        ends = np.flatnonzero(inside[:-1] & (~inside[1:] | edges))
+        lengths = np.flatnonzero(inside[:-1] & (~inside[1:] | edges)) - starts
         self.bounds = np.searchsorted(starts, offsets)
-        raw, lengths = data.tobytes(), ends - starts
-        spans = list(zip(starts.tolist(), ends.tolist()))
-        keys = np.fromiter((xxhash.xxh64_intdigest(raw[a:b]) for a, b in spans), np.uint64, len(spans))
-
-        def same_bytes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-            equal = lengths[a] == lengths[b]
-            left = np.flatnonzero(equal)
-            for i in range(_SHORT):
-                left = left[lengths[a[left]] > i]
-                equal[left] = data[starts[a[left]] + i] == data[starts[b[left]] + i]
-                left = left[equal[left]]
-            for i in left[lengths[a[left]] > _SHORT].tolist():
-                equal[i] = raw[slice(*spans[a[i]])] == raw[slice(*spans[b[i]])]
-            return equal
-
-        words, holders = intern(keys, same_bytes)
+        words, holders = self._intern_words(data, starts, lengths)
         used = np.flatnonzero(holders >= 0)
-        crcs, spaced = np.zeros((2, len(holders)), np.uint32)
-        for slot, item in zip(used.tolist(), holders[used].tolist()):
-            word = raw[spans[item][0]:spans[item][1]]
-            crcs[slot], spaced[slot] = zlib.crc32(word), zlib.crc32(b" " + word)
+        crcs, sizes = np.zeros(len(holders), np.uint32), np.zeros(len(holders), np.int64)
+        sizes[used] = lengths[holders[used]]
+        crcs[used] = _crcs(data, starts[holders[used]], sizes[used])
+        spaced = np.zeros(len(holders), np.uint32)
+        spaced[used] = _joined_crc(np.full(len(used), zlib.crc32(b" "), np.uint32), crcs[used], sizes[used])
 
         # Runs of n words that begin at each word, as slots (0 stands for no word).
         ids, owner = words.astype(np.uint64) + np.uint64(1), np.repeat(np.arange(len(texts)), np.diff(self.bounds))
@@ -157,15 +159,29 @@ class Ngrams:
         code = crcs[held[0]]
         for word in held[1:]:
             more = word >= 0
-            code[more] = _joined_crc(code[more], spaced[word[more]], self._length(lengths, words, word[more]) + 1)
+            code[more] = _joined_crc(code[more], spaced[word[more]], sizes[word[more]] + 1)
         self.buckets = np.zeros(len(holders), np.int64)
         self.buckets[used] = code % BUCKETS
 
     @staticmethod
-    def _length(lengths: np.ndarray, words: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        by_slot = np.zeros(int(words.max(initial=0)) + 1, np.int64)
-        by_slot[words] = lengths
-        return by_slot[slots]
+    def _intern_words(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Words are keyed and verified by their bytes, eight at a time."""
+        eight = np.ndarray(len(data) - 7, np.dtype("<u8"), data, strides=(1,))
+        lanes = []
+        for at in range(0, _SHORT, 8):
+            kept = np.clip(lengths - at, 0, 8)
+            lanes.append(np.where(kept > 0, eight[np.minimum(starts + at, len(eight) - 1)] & _MASKS[kept], np.uint64(0)))
+        long = np.flatnonzero(lengths > _SHORT)
+        for i in long:
+            lanes[0][i] = xxhash.xxh64_intdigest(data[starts[i]:starts[i] + lengths[i]])
+
+        def same(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            equal = np.logical_and.reduce([lane[a] == lane[b] for lane in (*lanes, lengths)])
+            for i in np.flatnonzero(equal & (lengths[a] > _SHORT)) if len(long) else ():
+                equal[i] = np.array_equal(*(data[starts[w]:starts[w] + lengths[w]] for w in (a[i], b[i])))
+            return equal
+
+        return intern(xxhash64_lanes(lanes), same)
 
     def bucket_counts(self) -> np.ndarray:
         counts = np.bincount(self.slots, minlength=len(self.buckets))
