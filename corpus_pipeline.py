@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.llm.decontamination import with_overlap
-from propensity.llm.packing import cut_pieces, pack_pieces
+from propensity.llm.packing import pack_pieces
 from propensity.llm.personal_data import personal_data_finder
 from propensity.llm.queries import TOXIC_FROM, table, tokenizer_file
 from propensity.llm.shingle_join import similar_groups
+from propensity.llm.tokens import cut_pieces
 from propensity.llm.toxicity import toxicity_scorer
 from propensity.plans import store
 
