@@ -155,7 +155,7 @@ def pack_pieces(pieces: DataFrame, sequence: int = SEQUENCE, grain: int = GRAIN)
     shifts = (parted.groupBy("_size", "_part").count()
               .select("_size", "_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_shift")))
     ranked = (parted.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("_size", "_part").orderBy("doc_id", "start")) - 1)
+        Window.partitionBy("_size", "_part").orderBy("doc_id", "start", F.xxhash64(*pieces.columns))) - 1)
         .join(shifts, ["_size", "_part"]).withColumn("_rank", F.col("_rank") + F.col("_shift")))
     # The pattern slots are bounded by the sequence length, so every task may hold them.
     placed = ranked.join(F.broadcast(places), "_size").where(
