@@ -52,8 +52,12 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, placed in training sequences."""
-    return pack_pieces(store.materialize(cut_pieces(docs, tokenizer_file()), "pieces"))
+    """Token ids of every document, placed in training sequences.  Only the pieces'
+    lengths are sorted and ranked; their ids are joined to the places at the end."""
+    pieces = store.materialize(cut_pieces(docs, tokenizer_file()).withColumn(
+        "piece_id", F.monotonically_increasing_id()), "pieces")
+    places = pack_pieces(pieces.select("piece_id", "doc_id", "start", "length"))
+    return pieces.join(places.select("piece_id", "sequence_id", "offset"), "piece_id").drop("piece_id")
 
 
 STAGES = [
