@@ -35,6 +35,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder; none if it doesn't exist."""
+    fs, hpath = _fs_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def finished(spark: SparkSession, path: str) -> bool:
     """True when a Parquet or text output at ``path`` was fully committed."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")

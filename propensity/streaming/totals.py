@@ -1,16 +1,14 @@
 """Running totals over the behaviour log read as a stream in landing order.
 
-Both jobs keep their running aggregates in Spark's state store (no watermark:
-a row landing days late still updates its key) and emit, per micro-batch, the
-keys whose totals changed.  Those updates go to a changelog partitioned by
-batch id and written with partition overwrite, so a replayed micro-batch
-replaces its own rows; the current table is the latest row per key.
+Each micro-batch is summed up by itself and merged into a stored keyed table, so a row
+that lands days late updates its key, and no state outlives the batch outside that
+table.  A micro-batch that is replayed after a stop changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,66 +16,71 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import KEY
 from ..operators.prepare import exclude_days
+from ..plans.keyed_table import KeyedTable
 from ..sources.tables import ACTION_COLUMNS
 from .ingest import ANY_AGE
 
 ACTIONS_SCHEMA = ("user_id bigint, item_id bigint, behavior int, geohash string, "
                   "category bigint, ts timestamp_ntz, loaded_at timestamp_ntz")
 
-PAIR_TOTAL_COLUMNS = ["events", "buys", "favorites", "carts", "last_ts"]
+Update = Callable[[DataFrame, int], None]
 
 
 def actions_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Parquet action files landing below ``landing_dir``, oldest first."""
     return (spark.readStream.schema(ACTIONS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", True).option("maxFileAge", ANY_AGE).parquet(landing_dir).select(*ACTION_COLUMNS))
+            .option("recursiveFileLookup", True).option("maxFileAge", ANY_AGE).parquet(landing_dir)
+            .select(*ACTION_COLUMNS))
 
 
-def pair_totals_updates(actions: DataFrame, excluded: Iterable[dt.date]) -> DataFrame:
-    """Running per-candidate totals, the excluded days skipped."""
-    return exclude_days(actions, excluded).groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("behavior") == 4).alias("buys"),
-        F.count_if(F.col("behavior") == 2).alias("favorites"),
-        F.count_if(F.col("behavior") == 3).alias("carts"),
-        F.max("ts").alias("last_ts"))
+def pair_totals(spark: SparkSession, path: str) -> KeyedTable:
+    """Totals of each candidate."""
+    counts = ["events", "buys", "favorites", "carts"]
+    schema = ", ".join(f"{c} bigint" for c in [*KEY, *counts]) + ", last_ts timestamp_ntz"
+    return KeyedTable(spark, path, schema, KEY, dict.fromkeys(counts, F.sum) | {"last_ts": F.max})
 
 
-def hourly_user_updates(actions: DataFrame) -> DataFrame:
-    """Running action counts per (event hour, behavior, user)."""
-    return actions.groupBy(F.col("ts").alias("hour"), "behavior", "user_id").agg(
-        F.count(F.lit(1)).alias("actions"))
+def update_pair_totals(table: KeyedTable, excluded: Iterable[dt.date]) -> Update:
+    """Adds each micro-batch to the totals, the excluded days skipped."""
+    excluded = list(excluded)
 
+    def update(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(exclude_days(batch, excluded).groupBy(*KEY).agg(
+            F.count(F.lit(1)).alias("events"), F.count_if(F.col("behavior") == 4).alias("buys"),
+            F.count_if(F.col("behavior") == 2).alias("favorites"),
+            F.count_if(F.col("behavior") == 3).alias("carts"), F.max("ts").alias("last_ts")), batch_id)
 
-def start_changelog(updates: DataFrame, changes: str, checkpoint: str,
-                    available_now: bool = True) -> StreamingQuery:
-    """Write each micro-batch's updated rows to ``changes/batch_id=N``."""
+    return update
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(changes))
 
-    writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def hourly_counts(spark: SparkSession, path: str) -> tuple[KeyedTable, KeyedTable]:
+    """Actions and distinct users of each hour and behavior, and the table of who was
+    seen in which hour that keeps the users exact."""
+    seen = KeyedTable(spark, f"{path}/seen", "hour timestamp_ntz, behavior int, user_id bigint, batch bigint",
+                      ["hour", "behavior", "user_id"], {"batch": F.min})
+    hours = KeyedTable(spark, f"{path}/hours", "hour timestamp_ntz, behavior int, actions bigint, users bigint",
+                       ["hour", "behavior"], {"actions": F.sum, "users": F.sum})
+    return hours, seen
 
 
-def latest_rows(spark: SparkSession, changes: str, keys: list[str],
-                values: list[str]) -> DataFrame:
-    """The current table: per key, the values of its latest update."""
-    log = spark.read.parquet(changes)
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+def update_hourly_counts(hours: KeyedTable, seen: KeyedTable) -> Update:
+    """Adds each micro-batch to its hours, however late it lands.  A user counts for an
+    hour in the batch that brings the first such action."""
 
+    def update(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(F.col("ts").alias("hour"), "behavior", "user_id")
+        seen.upsert(rows.distinct().withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
+        new = seen.written(batch_id).where(F.col("batch") == batch_id).groupBy("hour", "behavior").agg(
+            F.lit(0).cast("long").alias("actions"), F.count(F.lit(1)).alias("users"))
+        actions = rows.groupBy("hour", "behavior").agg(
+            F.count(F.lit(1)).alias("actions"), F.lit(0).cast("long").alias("users"))
+        hours.upsert(actions.unionByName(new), batch_id)
 
-def current_pair_totals(spark: SparkSession, changes: str) -> DataFrame:
-    return latest_rows(spark, changes, KEY, PAIR_TOTAL_COLUMNS)
+    return update
 
 
-def current_hourly_counts(spark: SparkSession, changes: str) -> DataFrame:
-    """Per (hour, behavior): actions and exact distinct users."""
-    per_user = latest_rows(spark, changes, ["hour", "behavior", "user_id"], ["actions"])
-    return per_user.groupBy("hour", "behavior").agg(
-        F.sum("actions").alias("actions"), F.count(F.lit(1)).alias("users"))
+def start_updates(stream: DataFrame, update: Update, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Runs ``update`` on every micro-batch, resuming from ``checkpoint``."""
+    writer = stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

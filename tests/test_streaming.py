@@ -8,6 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from propensity.plans.keyed_table import KeyedTable
 from propensity.sources import text_ingest
 from propensity.streaming import ingest, totals
 
@@ -25,43 +26,57 @@ def _wave(spark, landing: str, name: str, rows, stamp: float) -> None:
         os.utime(os.path.join(folder, f), (stamp, stamp))
 
 
-def _run(spark, landing, changes, checkpoint, updates_of):
-    stream = totals.actions_stream(spark, landing)
-    totals.start_changelog(updates_of(stream), changes, checkpoint).awaitTermination()
+def _run(spark, landing, update, checkpoint):
+    totals.start_updates(totals.actions_stream(spark, landing), update, checkpoint).awaitTermination()
 
 
 def test_running_totals_survive_a_restart(spark, scratch):
-    landing, changes, ckpt = (os.path.join(scratch, n) for n in ("landing", "changes", "ckpt"))
+    landing, output, ckpt = (os.path.join(scratch, n) for n in ("landing", "output", "ckpt"))
     # Made-up actions for the test; the second wave holds a row landing days late.
     first = [(1, 10, 1, None, 100, T, T), (1, 10, 4, None, 100, T, T),
              (2, 20, 1, "abc", 200, T, T),
              (3, 30, 1, None, 300, dt.datetime(2014, 12, 12, 9), T)]
     second = [(1, 10, 1, None, 100, T + dt.timedelta(hours=5), T + dt.timedelta(days=3)),
               (1, 10, 1, None, 100, T - dt.timedelta(days=2), T + dt.timedelta(days=3))]
-
-    def pair_updates(stream):
-        return totals.pair_totals_updates(stream, [EXCLUDED])
-
+    table = totals.pair_totals(spark, output)
+    update = totals.update_pair_totals(table, [EXCLUDED])
     _wave(spark, landing, "wave1", first, 1_000_000)
-    _run(spark, landing, changes, ckpt, pair_updates)
+    _run(spark, landing, update, ckpt)
     _wave(spark, landing, "wave2", second, 2_000_000)
-    _run(spark, landing, changes, ckpt, pair_updates)
-    _run(spark, landing, changes, ckpt, pair_updates)
-    got = {(r.user_id, r.item_id): (r.events, r.buys, r.last_ts)
-           for r in totals.current_pair_totals(spark, changes).collect()}
-    assert got == {(1, 10): (4, 1, T + dt.timedelta(hours=5)), (2, 20): (1, 0, T)}
+    _run(spark, landing, update, ckpt)
+    _run(spark, landing, update, ckpt)
+    expected = {(1, 10): (4, 1, T + dt.timedelta(hours=5)), (2, 20): (1, 0, T)}
+    rows = lambda: {(r.user_id, r.item_id): (r.events, r.buys, r.last_ts) for r in table.read().collect()}
+    assert rows() == expected
+    # A batch that is replayed after it was published changes nothing.
+    update(spark.createDataFrame(second, ACTIONS_DDL), 1)
+    assert rows() == expected
 
 
 def test_hourly_counts_update_late_hours(spark, scratch):
-    landing, changes, ckpt = (os.path.join(scratch, n) for n in ("landing", "changes", "ckpt"))
+    landing, output, ckpt = (os.path.join(scratch, n) for n in ("landing", "output", "ckpt"))
     first = [(1, 10, 1, None, 100, T, T), (2, 10, 1, None, 100, T, T), (2, 10, 1, None, 100, T, T)]
     late = [(3, 11, 1, None, 100, T, T + dt.timedelta(days=2)), (1, 12, 1, None, 100, T, T)]
-    _wave(spark, landing, "wave1", first, 1_000_000)
-    _run(spark, landing, changes, ckpt, totals.hourly_user_updates)
-    _wave(spark, landing, "wave2", late, 2_000_000)
-    _run(spark, landing, changes, ckpt, totals.hourly_user_updates)
-    rows = totals.current_hourly_counts(spark, changes).collect()
-    assert [(r.hour, r.behavior, r.actions, r.users) for r in rows] == [(T, 1, 5, 3)]
+    hours, seen = totals.hourly_counts(spark, output)
+    for name, rows, stamp in (("wave1", first, 1_000_000), ("wave2", late, 2_000_000)):
+        _wave(spark, landing, name, rows, stamp)
+        _run(spark, landing, totals.update_hourly_counts(hours, seen), ckpt)
+    assert [tuple(r) for r in hours.read().collect()] == [(T, 1, 5, 3)]
+
+
+def test_a_stopped_batch_starts_over_and_touches_only_its_buckets(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/table", "k bigint, n bigint", ["k"], {"n": F.sum}, bucket=F.col("k") % 4)
+    rows = lambda *keys: spark.createDataFrame([(k, 1) for k in keys], "k bigint, n bigint")
+    table.upsert(rows(0, 1, 1, 2), 0)
+    table.upsert(rows(1), 1)
+    # As if the job had stopped before it published the second batch.
+    os.remove(f"{scratch}/table/versions/1/_SUCCESS")
+    assert {tuple(r) for r in table.read().collect()} == {(0, 1), (1, 2), (2, 1)}
+    table.upsert(rows(1), 1)
+    assert {tuple(r) for r in table.read().collect()} == {(0, 1), (1, 3), (2, 1)}
+    assert os.listdir(f"{scratch}/table/data/1").count("bucket=1") == 1
+    assert not os.path.exists(f"{scratch}/table/data/1/bucket=0")
+    assert [tuple(r) for r in table.written(1).collect()] == [(1, 3)]
 
 
 def test_file_stream_ingest_matches_batch(spark, scratch):
