@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import KEY, key_text, safe_ratio
+from ..functions.ordering import number_rows
 
 # Recency weights of the model-free score: actions in the last day weigh 4,
 # in the last three days 2, earlier 1.
@@ -54,6 +55,36 @@ def precision_recall_f1(ranked: DataFrame, purchases: DataFrame) -> DataFrame:
                          F.col("precision") + F.col("recall")))
 
 
+def _fraction_digits(numerator: Column, denominator: Column, digits: int = 4) -> list[Column]:
+    """A fraction's digits in base 2**20: comparing them compares the fractions exactly,
+    as long as the denominator is below 2**40."""
+    out = []
+    for _ in range(digits):
+        out.append(F.call_function("div", numerator, denominator))
+        numerator = F.shiftleft(F.pmod(numerator, denominator), 20)
+    return out
+
+
+def cutoff_curve(scored: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Precision, recall and F1 of the ranking at every length of the list, with the
+    length of the greatest F1 (then the shortest) marked ``best``.
+
+    ``scored`` has the key, ``score`` and a 0/1 ``label``.  Ranks and running hits come
+    from range partitions, so no task sorts or sums all candidates.
+    """
+    hit = (F.col("label") == 1.0).cast("long")
+    ranked = number_rows(scored.select(*KEY, "score", "label"), [F.col("score").desc(), key_text().desc()], "k",
+                         {"hits": hit})
+    curve = ranked.crossJoin(F.broadcast(purchases.agg(F.count(F.lit(1)).alias("purchases"))))
+    twice, listed = 2 * F.col("hits"), F.col("k") + F.col("purchases")
+    best = curve.agg(F.max(F.struct(*_fraction_digits(twice, listed), -F.col("k"))).alias("b")).select(
+        (-F.col("b")["col5"]).alias("best_k"))
+    return curve.crossJoin(F.broadcast(best)).select(
+        "k", "hits", "purchases", (F.col("hits") / F.col("k")).alias("precision"),
+        safe_ratio(F.col("hits"), F.col("purchases")).alias("recall"), (twice / listed).alias("f1"),
+        (F.col("k") == F.col("best_k")).alias("best"))
+
+
 def period_metrics(ranked: DataFrame, purchases: DataFrame, period: str, k: int,
                    label: str = "period") -> DataFrame:
     """Metrics in the report layout: period (or model), k, predicted, hits,

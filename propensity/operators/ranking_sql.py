@@ -51,3 +51,15 @@ SELECT '{period}' AS period, (SELECT top_k FROM p) AS k, ranked AS predicted, hi
 
 
 FIXED_SCORE_BACKTEST_SQL = _backtest_row("test") + "\nUNION ALL\n" + _backtest_row("train")
+
+
+CUTOFF_CURVE_SQL = _ranked("train").replace("QUALIFY rank <= (SELECT top_k FROM p)", "") + """,
+curve AS (
+  SELECT CAST(rank AS BIGINT) AS k, CAST(sum(label) OVER (ORDER BY rank) AS BIGINT) AS hits,
+         (SELECT count(*) FROM cat_labels) AS purchases FROM ranked
+)
+SELECT k, hits, purchases, hits / k AS precision,
+       CASE WHEN purchases = 0 THEN 0.0 ELSE hits / purchases END AS recall, 2 * hits / (k + purchases) AS f1,
+       k = first_value(k) OVER (ORDER BY CAST(2 * hits AS HUGEINT) * 1000000000000000 // (k + purchases) DESC, k) AS best
+FROM curve
+"""

@@ -161,6 +161,40 @@ def compare_models(run: Run, k: int | None = None) -> DataFrame:
     return out
 
 
+L2_CHOICES = [0.0, 0.01, 0.1, 1.0]
+
+
+def tune_logistic(run: Run, choices: list[float] = L2_CHOICES, period: str = "test") -> DataFrame:
+    """Next-day metrics of a logistic regression for each L2 weight, the best F1 (then
+    the greatest weight) marked ``chosen``.
+
+    The chosen model is saved as ``models/logistic_tuned`` and the metrics beside it; a
+    later run reads both.  All weights' scores are computed in one pass over the
+    candidates, and their metrics read the stored scores.
+    """
+    spark, data = run.spark, run.period(period)
+
+    def build() -> DataFrame:
+        fitted = models.fit_l2_choices(run.training_set(), choices)
+        scores = [models.linear_score(models.feature_weights(m)).alias(f"score_{i}")
+                  for i, m in enumerate(fitted.values())]
+        scored = store.materialize(run.scoring_rows(period).select(*KEY, "label", *scores), "tuning_scores", run.scratch)
+        purchases = store.materialize(data.catalog_purchases, "tuning_purchases", run.scratch)
+        out = None
+        for i, l2 in enumerate(choices):
+            ranked = ranking.top_k(scored.select(*KEY, "label", F.col(f"score_{i}").alias("score")), data.period.top_k)
+            row = ranking.period_metrics(ranked, purchases, period, data.period.top_k).select(
+                F.lit(l2).alias("l2"), "k", "predicted", "hits", "purchases", "precision", "recall", "f1")
+            out = row if out is None else out.unionByName(row)
+        rows = out.collect()  # one for each weight
+        # All lists are equally long, so the most hits are the greatest F1.
+        best = max(rows, key=lambda r: (r.hits, r.l2)).l2
+        fitted[best].write().overwrite().save(f"{run.work}/models/logistic_tuned")
+        return spark.createDataFrame(rows, out.schema).withColumn("chosen", F.col("l2") == best)
+
+    return store.parquet_step(spark, f"{run.work}/metrics/logistic_tuning", build)
+
+
 def daily_run(run: Run) -> DataFrame:
     """Training set, forest, in-sample and next-day metrics, live lines.
 

@@ -35,9 +35,10 @@ FOREST_PARAMS = dict(numTrees=400, maxDepth=5, maxBins=32, impurity="variance",
                      featureSubsetStrategy="onethird", subsamplingRate=1.0, bootstrap=True)
 # Boosting: 40 rounds of depth-5 regression trees on squared error.
 BOOSTING_PARAMS = dict(maxIter=40, maxDepth=5, lossType="squared")
-# Gradient descent: 100 full-batch steps of size 1.0 with L2 weight 0.01.
+# Gradient descent: 100 full-batch steps from size 1.0 with L2 weight 0.01; without a
+# tolerance none of them is left out.
 SGD_PARAMS = dict(iterations=100, step=1.0, miniBatchFraction=1.0, regParam=0.01,
-                  regType="l2", intercept=False)
+                  regType="l2", intercept=False, convergenceTol=0.0)
 
 LOG_COLUMNS = [f"log_{c}" for c in FEATURE_COLUMNS]
 
@@ -75,6 +76,23 @@ def pipeline(model: str) -> Pipeline:
     return Pipeline(stages=stages)
 
 
+def l2_pipeline(l2: float) -> Pipeline:
+    """A logistic regression without intercept that minimises the mean log loss plus
+    ``l2 / 2`` times the sum of squared weights of ``ln(1 + x)``."""
+    return Pipeline(stages=[log_features(), _assembler(LOG_COLUMNS), LogisticRegression(
+        labelCol="label", family="binomial", regParam=l2, elasticNetParam=0.0, fitIntercept=False,
+        standardization=False, maxIter=100)])
+
+
+def fit_l2_choices(training: DataFrame, choices: list[float]) -> dict[float, PipelineModel]:
+    """One model for each L2 weight, fitted on the same cached rows."""
+    rows = fit_input(training, _require_both_classes(training))
+    try:
+        return {l2: l2_pipeline(l2).fit(rows) for l2 in choices}
+    finally:
+        rows.unpersist()
+
+
 def _require_both_classes(training: DataFrame) -> int:
     """The number of training rows; both labels have to occur."""
     counts = {r["label"]: r["n"] for r in training.groupBy("label").agg(
@@ -120,11 +138,14 @@ def fit_sgd_weights(spark: SparkSession, training: DataFrame) -> DataFrame:
     return spark.createDataFrame(list(zip(FEATURE_COLUMNS, weights)), "feature string, weight double")
 
 
+def feature_weights(fitted: PipelineModel) -> dict[str, float]:
+    """The weight of each feature in a fitted linear pipeline."""
+    return dict(zip(FEATURE_COLUMNS, map(float, fitted.stages[-1].coefficients.toArray())))
+
+
 def linear_weights(spark: SparkSession, fitted: PipelineModel) -> DataFrame:
     """``(feature, weight)`` rows of a fitted linear pipeline."""
-    coefficients = fitted.stages[-1].coefficients.toArray()
-    return spark.createDataFrame([(c, float(w)) for c, w in zip(FEATURE_COLUMNS, coefficients)],
-                                 "feature string, weight double")
+    return spark.createDataFrame(list(feature_weights(fitted).items()), "feature string, weight double")
 
 
 def linear_score(weights: dict[str, float]) -> Column:
@@ -146,7 +167,8 @@ def score(model: str, fitted, rows: DataFrame) -> DataFrame:
     if model in TREE_MODELS:
         value = F.col("prediction")
     elif model == "logistic_lbfgs":
-        value = vector_to_array(F.col("probability"))[1]
+        # A probability that rounds to 0 or 1 takes the nearest value between them.
+        value = F.greatest(F.least(vector_to_array(F.col("probability"))[1], F.lit(1 - 2.0 ** -53)), F.lit(2.0 ** -1022))
     else:
         value = vector_to_array(F.col("rawPrediction"))[1]
     return out.withColumn("score", value.cast("double")).select(*rows.columns, "score")

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .functions.columns import KEY
-from .operators import approx, features, geo, labels, prepare, ranking, sampling, timelines
-from .plans import jobs, matrix, models, store
+from .functions.columns import KEY, on_day, ts_literal
+from .operators import (approx, categories, features, geo, journeys, labels, prepare, ranking, sampling,
+                        timelines)
+from .plans import drift, incremental, jobs, matrix, models, store
 from .operators.activity import Activity
 from .plans.context import PeriodData
-from .session import work_dir
+from .session import standing_dir, work_dir
 from .sources import sinks, text_ingest
 from .sources.tables import load_inputs, read_raw_lines
 
@@ -198,6 +199,24 @@ def user_features(spark: SparkSession, data_dir: str, period: str = "train") ->
     return _period(spark, data_dir, period).user_features()
 
 
+# Categories and journeys -----------------------------------------------------
+
+def category_features(spark: SparkSession, data_dir: str, period: str = "train") -> DataFrame:
+    """The category's popularity, the user's interest in it and the item's rank there."""
+    data = _period(spark, data_dir, period, materialize=True)
+    return categories.category_features(data.summary)
+
+
+def purchase_delays(spark: SparkSession, data_dir: str, period: str = "train") -> DataFrame:
+    """How long after the last click, favorite or cart people buy."""
+    return journeys.purchase_delays(_period(spark, data_dir, period).log)
+
+
+def visit_sessions(spark: SparkSession, data_dir: str, period: str = "train") -> DataFrame:
+    """Each user's visits, split at long pauses."""
+    return journeys.visit_sessions(_period(spark, data_dir, period).log)
+
+
 # Location ------------------------------------------------------------------
 
 def assign_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,6 +343,12 @@ def format_recommendations(spark: SparkSession, data_dir: str, period: str = "li
     return stored
 
 
+def cutoff_curve(spark: SparkSession, data_dir: str, period: str = "train") -> DataFrame:
+    """Precision, recall and F1 at every length of the recommendation list."""
+    data = _period(spark, data_dir, period)
+    return ranking.cutoff_curve(_scored_catalog_candidates(data), data.catalog_purchases)
+
+
 def fixed_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-free backtest of every labelled period."""
     inputs = load_inputs(spark, data_dir)
@@ -381,6 +406,17 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.compare_models(_run(spark, data_dir))
 
 
+def tune_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day results of the logistic regression by L2 weight; the best model is saved."""
+    return jobs.tune_logistic(_run(spark, data_dir))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution in later periods lies from the train period's."""
+    run = _run(spark, data_dir)
+    return drift.feature_drift(run.period("train"), [run.period("test"), run.period("live")])
+
+
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.daily_run(_run(spark, data_dir))
 
@@ -433,6 +469,28 @@ def rank_random_forest(spark: SparkSession, data_dir: str, period: str = "test")
     return _run(spark, data_dir).ranked("random_forest", period)
 
 
+def incremental_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activity table after every delivery of the log: first what had landed by the
+    end of the train window, then one delivery for each later day.  The live period's
+    features are then written from the table."""
+    inputs, root = load_inputs(spark, data_dir), standing_dir(spark, data_dir, "activity")
+    first, live = inputs.period("train"), inputs.period("live")
+    table = incremental.activity_table(spark, f"{root}/table")
+    begin = ts_literal(first.end)
+    later = inputs.actions.where(F.col("loaded_at") >= begin).select(F.to_date("loaded_at").alias("day")).distinct()
+    incremental.add_delivery(table, inputs.actions.where(F.col("loaded_at") < begin), first.excluded_days, 0)
+    days = sorted(r.day for r in later.collect())
+    for day in days:
+        # Days number the deliveries, so days that land later keep the order.
+        number = (day - first.end.date()).days + 1
+        delivery = inputs.actions.where((F.col("loaded_at") >= begin) & on_day(F.col("loaded_at"), day))
+        incremental.add_delivery(table, delivery, first.excluded_days, number)
+    stored = incremental.StoredActivity(table.read())
+    store.parquet_step(spark, f"{root}/live_features/{days[-1] if days else 'first'}", lambda: matrix.feature_matrix(
+        PeriodData(inputs, live, materialize=True, shared=stored)))
+    return table.read()
+
+
 # Ingest of delivered text ------------------------------------------------------
 
 def _ingest(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

@@ -9,6 +9,7 @@ local-mode session with neither setting gets a private scratch folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -92,6 +93,13 @@ def dataset_tag(spark: SparkSession, data_dir: str) -> str:
         F.xxhash64("path", "length", "modificationTime")), F.lit(0))))).first()[0]
 
 
+def standing_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Folder for state that outlives changes of an input folder, such as what has been
+    loaded from it so far.  It is named by the folder's path alone."""
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return "/".join([work_root(spark), STATE_VERSION, "standing", name, *parts])
+
+
 def work_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Persisted-state folder for one job over one input folder."""
     return "/".join([work_root(spark), STATE_VERSION, dataset_tag(spark, data_dir), *parts])

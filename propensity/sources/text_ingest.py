@@ -84,30 +84,40 @@ def _parse(lines: DataFrame, header_token: str, n_fields: int):
     return kept.withColumn("n_fields", F.size("f"))
 
 
-def parse_behavior_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(typed, quarantine)`` from behaviour-log lines.
+BEHAVIOR_COLUMNS = ["user_id", "item_id", "behavior", "geohash", "category", "ts"]
+
+
+def mark_behavior_lines(lines: DataFrame) -> DataFrame:
+    """Behaviour-log lines, headers and blank ones dropped, with ``good`` and, if it
+    holds, the typed columns.
 
     A good line has six fields: integer user, item and category ids, a
     behavior of exactly 1-4, any geohash (empty means unknown) and a time
     ``yyyy-MM-dd H`` on a real date with hour 0-23.
     """
     kept = _parse(lines, "user_id", 6)
-    f = F.col("f")
+    f = [F.get("f", F.lit(i)) for i in range(6)]
     m = [F.regexp_extract(f[5], _TIME, i) for i in range(1, 5)]
     ts = F.try_make_timestamp_ntz(m[0].try_cast("int"), m[1].try_cast("int"),
                                   m[2].try_cast("int"), m[3].try_cast("int"), F.lit(0), F.lit(0))
     parsed = kept.select(
         "file", "line_no", "line", "n_fields",
         f[0].alias("u"), f[1].alias("i"), f[2].alias("b"), f[3].alias("g"), f[4].alias("c"),
-        F.when(F.size(f) == 6, F.when(f[5].rlike(_TIME), ts)).alias("ts"))
+        F.when(f[5].rlike(_TIME), ts).alias("ts"))
     good = ((F.col("n_fields") == 6) & _is_integer(F.col("u")) & _is_integer(F.col("i"))
             & F.col("b").isin("1", "2", "3", "4") & _is_integer(F.col("c"))
             & F.col("ts").isNotNull())
-    marked = parsed.withColumn("good", F.coalesce(good, F.lit(False)))
-    typed = marked.filter("good").select(
-        F.col("u").cast("bigint").alias("user_id"), F.col("i").cast("bigint").alias("item_id"),
-        F.col("b").cast("int").alias("behavior"), F.nullif(F.col("g"), F.lit("")).alias("geohash"),
-        F.col("c").cast("bigint").alias("category"), "ts", "file", "line_no")
+    return parsed.select(
+        "file", "line_no", "line", F.coalesce(good, F.lit(False)).alias("good"),
+        F.col("u").try_cast("bigint").alias("user_id"), F.col("i").try_cast("bigint").alias("item_id"),
+        F.col("b").try_cast("int").alias("behavior"), F.nullif(F.col("g"), F.lit("")).alias("geohash"),
+        F.col("c").try_cast("bigint").alias("category"), "ts")
+
+
+def parse_behavior_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(typed, quarantine)`` from behaviour-log lines."""
+    marked = mark_behavior_lines(lines)
+    typed = marked.filter("good").select(*BEHAVIOR_COLUMNS, "file", "line_no")
     quarantine = marked.filter(~F.col("good")).select("file", "line_no", F.col("line").alias("text"))
     return typed, quarantine
 

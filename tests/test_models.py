@@ -12,6 +12,7 @@ import os
 import random
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from conftest import write_tables
 from propensity.plans import jobs, models
@@ -54,6 +55,8 @@ def test_every_model_ranks_planted_buyers_first(spark, planted, tmp_path):
     assert set(report) == set(jobs.COMPARED_MODELS)
     for name, row in report.items():
         assert row.precision > 3 * base_rate, (name, row.precision, base_rate)
+    scores = [r.score for r in run.ranked("logistic_lbfgs", "train").collect()]
+    assert all(0 < s < 1 for s in scores) and scores == sorted(scores, reverse=True)
     sgd = run.ranked("logistic_sgd", "train", 40)
     precision = sgd.filter("label = 1.0").count() / sgd.count()
     assert precision > 3 * base_rate
@@ -66,6 +69,17 @@ def test_linear_weights_name_every_feature(spark, planted, tmp_path):
     assert weights.filter("feature = 'ui_carts_24h'").first().weight > 0
 
 
+def test_tuning_saves_the_model_with_the_most_hits(spark, planted, tmp_path):
+    work = str(tmp_path / "work")
+    rows = jobs.tune_logistic(jobs.Run(spark, planted, work=work), [0.0, 0.1, 100.0], "train").orderBy("l2").collect()
+    assert [r.l2 for r in rows] == [0.0, 0.1, 100.0] and len({(r.predicted, r.purchases) for r in rows}) == 1
+    best, = [r for r in rows if r.chosen]
+    assert (best.hits, best.l2) == max((r.hits, r.l2) for r in rows) and best.precision > 0.3
+    saved = models.feature_weights(PipelineModel.load(f"{work}/models/logistic_tuned"))
+    again = jobs.Run(spark, planted, work=work)
+    assert jobs.tune_logistic(again, [0.0, 0.1, 100.0], "train").orderBy("l2").collect() == rows
+    # A penalty of 100 leaves next to no weight.
+    assert len(saved) == 130 and (max(map(abs, saved.values())) < 0.01) == (best.l2 == 100.0)
 
 
 @pytest.fixture(scope="module")
