@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WINDOW = 20
+# Characters are looked up by counting from a string's start, so long ones are cut into blocks.
+BLOCK = 200
 ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
           r"([A-Za-z0-9+/_.=-]+)")
 # A shorter run fails wherever it starts, so the least length can stand in the pattern.
@@ -21,9 +23,12 @@ HEX = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: Character classes of candidates, narrowest first, with their least bits per character.
 ENTROPY_CLASSES = ((r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z0-9]+$", 3.6), (r"", 3.8))
+# Nothing is given back once matched (++), so Java needs no stack for long strings.
+_PART = r"(?:[A-Za-z]++|[0-9]{1,4}+)"
+_JOINED = rf"^{_PART}(?:[-_/+=]++{_PART})*+$"
 #: Harmless strings: no digit or no letter, words joined by marks, ids of the
 #: form 8-4-4-4-12, dates, and values that say that they are examples.
-ALLOWED = (r"^[^0-9]*$", r"^[^A-Za-z]*$", r"^([A-Za-z]+|[0-9]{1,4})([-_/+=]+([A-Za-z]+|[0-9]{1,4}))*$",
+ALLOWED = (r"^[^0-9]*$", r"^[^A-Za-z]*$", _JOINED,
            r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"(?i)example|sample|placeholder")
 KINDS = ("assign", "access", "hex", "entropy")
 SPAN = "struct<start:int,kind:int,end:int>"
@@ -33,9 +38,9 @@ def _no_spans() -> Column:
     return F.array().cast(f"array<{SPAN}>")
 
 
-def _matches(text: Column, pattern: str, kind: int, keep=None, group: int = 0) -> Column:
+def _matches(text: Column, pattern: str, kind: int, keep=None) -> Column:
     """Leftmost, non-overlapping matches as spans by character.  ``keep`` says
-    of a match's ``group`` whether the match counts.
+    of a match, or of the group that the pattern captures, whether it counts.
 
     The text between matches comes from ``split``, the matches themselves from
     ``regexp_extract_all``; their lengths add up to the positions.
@@ -58,7 +63,15 @@ def _matches(text: Column, pattern: str, kind: int, keep=None, group: int = 0) -
 
 
 def peak_entropy(value: Column, window: int = WINDOW) -> Column:
-    """The greatest Shannon entropy, in bits per character, of any window.
+    """The greatest Shannon entropy, in bits per character, of any window; 0 for a
+    string shorter than that.  Blocks overlap by a window, so none is cut."""
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(value) - window + 1), F.lit(BLOCK))
+    blocks = F.transform(starts, lambda at: F.substring(value, at, F.lit(BLOCK + window - 1)))
+    return F.array_max(F.transform(blocks, lambda block: _block_entropy(block, window)))
+
+
+def _block_entropy(value: Column, window: int) -> Column:
+    """The greatest entropy of the windows of a short string.
 
     Sliding by one character changes two counts only, so the sum of
     ``c * log2(c)`` over the window's character counts is carried along.
@@ -98,7 +111,7 @@ def known_credentials(text: Column) -> Column:
     secret's name, access keys, and long hexadecimal strings."""
     text = F.coalesce(text, F.lit(""))
     return F.array_sort(F.concat(
-        _matches(text, ASSIGN, 0, lambda value: F.length(value) >= 6, group=1),
+        _matches(text, ASSIGN, 0, lambda value: F.length(value) >= 6),
         _matches(text, ACCESS, 1), _matches(text, HEX, 2)))
 
 
