@@ -27,7 +27,7 @@ def test_numbers_do_not_depend_on_how_the_file_is_cut(spark, scratch):
         assert size != "100" or lines.rdd.getNumPartitions() > 8
     rows = load_behavior_file(spark, path, f"{scratch}/loaded").collect()
     assert sorted(r.line_no for r in rows) == [i for i, x in expected if x.startswith(("1,10,", "2,20,"))]
-    bad = spark.read.parquet(f"{scratch}/loaded").where("quarantined").select("line_no", "text").collect()
+    bad = spark.read.parquet(f"{scratch}/loaded").where("quarantined = 'true'").select("line_no", "text").collect()
     assert sorted(map(tuple, bad)) == [(i, x) for i, x in expected if x in ("1,2,3", "a\rb c", "é" * 300)]
     stamp = os.path.getmtime(f"{scratch}/loaded/_SUCCESS")
     assert load_behavior_file(spark, path, f"{scratch}/loaded").count() == len(rows)
