@@ -74,8 +74,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _toxicity(spark: SparkSession, folder: str, documents: DataFrame):
-    labels = table(spark, folder, "labels").select("doc_id", "toxic")
-    return toxicity_scorer(documents.where(_fold(4) != 2).select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity_scorer(documents.where(_fold(4) != 2), table(spark, folder, "labels"))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

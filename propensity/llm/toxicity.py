@@ -226,26 +226,30 @@ def score_texts(model: ToxicityModel | float, texts: list[str | None]) -> np.nda
     return 1 / (1 + np.exp(-np.clip(model.slope * margins + model.offset, -30, 30)))
 
 
-def toxicity_scorer(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                    texts_per_class: int = TEXTS_PER_CLASS):
-    """Trains on rows of text and label (1 toxic, 0 not) and returns a function
-    from a text column to the probability of being toxic.
+def toxicity_scorer(documents: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic",
+                    id_col: str = "doc_id", texts_per_class: int = TEXTS_PER_CLASS):
+    """Trains on the documents that ``labels`` marks (1 toxic, 0 not) and returns a
+    function from a text column to the probability of being toxic.
 
     Training reads about ``texts_per_class`` whole texts of each label, drawn by
-    a hash of the text; rows with a null text or label are left out.  A null
-    text is scored as an empty one.  Without labelled rows every score is 0.
+    a hash of the text; rows with a null text or label are left out.  Labels meet
+    hashes only, and each drawn text is fetched once, however many copies it has.  A
+    null text is scored as an empty one.  Without labelled rows every score is 0.
     """
-    rows = labelled.select(F.col(text_col).alias("t"), F.col(label_col).cast("int").alias("y")).where(
-        F.col("t").isNotNull() & F.col("y").isin(0, 1))
-    totals = {r[0]: r[1] for r in rows.groupBy("y").count().collect()}
-    draw = F.pmod(F.xxhash64("t"), F.lit(1 << 20)) / float(1 << 20)
+    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("t")).where("t IS NOT NULL")
+    marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("y")).where("y IN (0, 1)")
+    hashed = texts.select("id", F.xxhash64("t").alias("h")).join(marks, "id")
+    totals = {r[0]: r[1] for r in hashed.groupBy("y").count().collect()}
+    draw = F.pmod("h", F.lit(1 << 20)) / float(1 << 20)
     shares = {y: min(1.0, texts_per_class / n) for y, n in totals.items()}
-    sample = rows.where(draw < F.when(F.col("y") == 1, shares.get(1, 0.0)).otherwise(
-        shares.get(0, 0.0))).collect()
+    drawn = hashed.where(draw < F.when(F.col("y") == 1, shares.get(1, 0.0)).otherwise(shares.get(0, 0.0)))
+    # About twice ``texts_per_class`` ids, whatever the size of the tables.
+    chosen = drawn.groupBy("h", "y").agg(F.min("id").alias("id")).select("id", "y")
+    sample = texts.join(F.broadcast(chosen), "id").select("t", "y").distinct().collect()
     sample.sort(key=lambda r: (r.t, r.y))
     model = train([r.t for r in sample], np.array([r.y == 1 for r in sample], bool),
                   totals.get(1, 0) / max(1, sum(totals.values())))
-    shared = labelled.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

@@ -15,7 +15,9 @@ def test_toxicity_finds_gapped_and_padded_insults(spark):
     draw = random.Random(1)
     sentence = lambda *extra: " ".join(draw.sample(PLAIN, 8) + list(extra))
     rows = [(sentence("zorgwump"), 1) for _ in range(60)] + [(sentence(), 0) for _ in range(300)] + [(None, 1)]
-    score = toxicity_scorer(spark.createDataFrame(rows, "text string, toxic int"))
+    rows += rows[:1] * 50
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int")
+    score = toxicity_scorer(table.drop("toxic"), table.drop("text"))
     unseen = [(sentence("zorgwump"), 1), (sentence("zorg-wump"), 1), (sentence("zorrgwump"), 1),
               (sentence("zo.rgwump"), 1), (sentence(), 0), (sentence("lantern"), 0), ("", 0), (None, 0),
               ("bread " * 50000, 0)]
@@ -24,8 +26,8 @@ def test_toxicity_finds_gapped_and_padded_insults(spark):
 
 
 def test_toxicity_without_labelled_rows(spark):
-    empty = spark.createDataFrame([], "text string, toxic int")
-    score = toxicity_scorer(empty)
+    empty = spark.createDataFrame([], "doc_id long, text string, toxic int")
+    score = toxicity_scorer(empty, empty)
     assert spark.createDataFrame([("a",)], "text string").select(score("text").alias("s")).first().s == 0
 
 
