@@ -23,8 +23,7 @@ from propensity.plans import store
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents scored as toxic go.  The scorer learns from all labelled ones."""
-    labels = table(spark, folder, "labels").select("doc_id", "toxic")
-    score = toxicity_scorer(docs.select("doc_id", "text").join(labels, "doc_id"))
+    score = toxicity_scorer(docs, table(spark, folder, "labels"))
     return docs.where(score("text") < TOXIC_FROM)
 
 
