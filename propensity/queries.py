@@ -496,7 +496,7 @@ def incremental_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingest(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     lines = read_raw_lines(spark, f"{data_dir.rstrip('/')}/raw_lines.parquet")
     lines = lines.filter(F.col("file").startswith(f"{kind}/"))
-    return text_ingest.load_files(spark, lines, kind, work_dir(spark, data_dir, "ingest", kind))
+    return text_ingest.load_files(spark, lines, kind, standing_dir(spark, data_dir, "ingest", kind))
 
 
 def ingest_behavior_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ def work_root(spark: SparkSession) -> str:
 
 # Version of the persisted-state layout; a change of what jobs persist moves
 # them to fresh folders instead of reusing state written by older code.
-STATE_VERSION = "v4"
+STATE_VERSION = "v5"
 
 
 def dataset_tag(spark: SparkSession, data_dir: str) -> str:

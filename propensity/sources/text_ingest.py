@@ -9,9 +9,9 @@ malformed line never fails the job.
 
 Loads are idempotent per file: the typed and quarantine tables are
 partitioned by source file and written with dynamic partition overwrite, and a
-load log records finished files.  A rerun skips logged files; a file whose
-load was interrupted is simply rewritten, so no file is loaded twice or
-skipped.
+load log records finished files with a checksum.  A rerun skips logged files
+unless they were delivered anew with other content; a file whose load was
+interrupted is simply rewritten, so no file is loaded twice or skipped.
 """
 
 from __future__ import annotations
@@ -161,18 +161,24 @@ def load_files(spark: SparkSession, lines: DataFrame, kind: str, target: str) ->
     """
     parse, schema = PARSERS[kind]
     log_path = f"{target}/loaded"
+    # A file counts as loaded only as long as its content is the same.
+    files = lines.groupBy("file").agg(F.count(F.lit(1)).alias("lines"), F.bit_xor(
+        F.xxhash64("line_no", "line")).alias("content"))
     pending = lines
     if store.finished(spark, log_path):
-        done = spark.read.parquet(log_path).select("file").distinct()
-        pending = lines.join(done, "file", "left_anti")
+        last = F.max_by(F.struct("lines", "content"), F.col("loaded_at"))
+        done = spark.read.parquet(log_path).groupBy("file").agg(last.alias("f")).select("file", "f.*")
+        files = files.join(done, ["file", "lines", "content"], "left_anti")
+        pending = lines.join(files.select("file"), "file", "left_semi")
+    files = files.withColumn("loaded_at", F.current_timestamp()).persist()
     pending = pending.persist()
-    files = pending.select("file").distinct()
     if files.limit(1).count():
         typed, quarantine = parse(pending)
         write_by_file(typed, f"{target}/rows")
         write_by_file(quarantine, f"{target}/quarantine")
         files.write.mode("append").parquet(log_path)
     pending.unpersist()
+    files.unpersist()
     # Partition-overwrite writes leave no _SUCCESS marker at the table root;
     # the load log is the record of finished files.
     if not store.exists(spark, f"{target}/rows"):

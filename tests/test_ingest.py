@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from compare import assert_same
 from conftest import data_root
 from propensity import queries as q
-from propensity.session import work_dir
+from propensity.session import standing_dir
 from propensity.sources import text_ingest, text_ingest_sql
 
 HEADER = "user_id,item_id,behavior_type,user_geohash,item_category,time"
@@ -69,6 +69,13 @@ def test_reloads_skip_loaded_files(spark, scratch):
     assert more.filter(F.col("file").endswith("b.csv")).first().category == 800
     quarantine = spark.read.parquet(os.path.join(target, "quarantine"))
     assert quarantine.count() == 7
+    # Loaded files are left alone; one that comes with other content replaces its rows.
+    marks = lambda name: sorted(os.listdir(f"{target}/rows/source_file=behavior%2F{name}"))
+    before = marks("a.csv")
+    with open(os.path.join(landing, "behavior", "b.csv"), "a") as out:
+        out.write("9,90,3,,900,2014-03-01 9\n")
+    last = text_ingest.load_files(spark, text_ingest.read_text_lines(spark, landing), "behavior", target)
+    assert last.count() == 5 and marks("a.csv") == before
 
 
 def test_ingest_matches_reference_sql(spark):
@@ -77,6 +84,6 @@ def test_ingest_matches_reference_sql(spark):
                 data_dir)
     assert_same(q.ingest_item_catalog(spark, data_dir), text_ingest_sql.INGEST_ITEM_CATALOG_SQL,
                 data_dir)
-    quarantine = spark.read.parquet(work_dir(spark, data_dir, "ingest", "behavior", "quarantine"))
+    quarantine = spark.read.parquet(standing_dir(spark, data_dir, "ingest", "behavior", "quarantine"))
     assert_same(quarantine.select("file", "line_no", "text"),
                 text_ingest_sql.BEHAVIOR_QUARANTINE_SQL, data_dir)
