@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.columns import KEY, on_day, ts_literal
-from .operators import (approx, categories, features, geo, journeys, labels, prepare, ranking, sampling,
+from .operators import (approx, categories, distance, features, geo, journeys, labels, prepare, ranking, sampling,
                         timelines)
 from .plans import drift, incremental, jobs, matrix, models, store
 from .operators.activity import Activity
@@ -286,6 +286,13 @@ def geohash_affinity(spark: SparkSession, data_dir: str, period: str = "train")
     return geo.geohash_affinity(data.candidates, data.locations, data.catalog)
 
 
+def nearest_item_distance(spark: SparkSession, data_dir: str, period: str = "train") -> DataFrame:
+    """The metres from each candidate's user to the item's nearest place."""
+    data = _period(spark, data_dir, period, materialize=True)
+    users = geo.pair_geohash_with_fallback(data.candidates, data.locations)
+    return distance.nearest_item_distance(users, data.catalog, data.located)
+
+
 def imputed_item_regions(spark: SparkSession, data_dir: str, period: str = "train") -> DataFrame:
     data = _period(spark, data_dir, period)
     return geo.imputed_item_regions(data.window, data.catalog)
