@@ -40,6 +40,11 @@ BOOSTING_PARAMS = dict(maxIter=40, maxDepth=5, lossType="squared")
 SGD_PARAMS = dict(iterations=100, step=1.0, miniBatchFraction=1.0, regParam=0.01,
                   regType="l2", intercept=False, convergenceTol=0.0)
 
+# A fit of a tuning run ends once its loss changes by less than this share.  Rows that can
+# be told apart fully have no best unpenalised weights; a finer limit would chase them.
+TUNING_TOLERANCE = 1e-5
+UNPENALISED_STEPS = 30
+
 LOG_COLUMNS = [f"log_{c}" for c in FEATURE_COLUMNS]
 
 TREE_MODELS = ("random_forest", "gbt")
@@ -78,10 +83,12 @@ def pipeline(model: str) -> Pipeline:
 
 def l2_pipeline(l2: float) -> Pipeline:
     """A logistic regression without intercept that minimises the mean log loss plus
-    ``l2 / 2`` times the sum of squared weights of ``ln(1 + x)``."""
+    ``l2 / 2`` times the sum of squared weights of ``ln(1 + x)``.  Scaling the features
+    changes what a penalty means, so only the unpenalised fit, which it leaves
+    alone, is scaled."""
     return Pipeline(stages=[log_features(), _assembler(LOG_COLUMNS), LogisticRegression(
         labelCol="label", family="binomial", regParam=l2, elasticNetParam=0.0, fitIntercept=False,
-        standardization=False, maxIter=100)])
+        standardization=l2 == 0, maxIter=100 if l2 else UNPENALISED_STEPS, tol=TUNING_TOLERANCE)])
 
 
 def fit_l2_choices(training: DataFrame, choices: list[float]) -> dict[float, PipelineModel]:
