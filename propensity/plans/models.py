@@ -42,8 +42,9 @@ SGD_PARAMS = dict(iterations=100, step=1.0, miniBatchFraction=1.0, regParam=0.01
 
 # A fit of a tuning run ends once its loss changes by less than this share.  Rows that can
 # be told apart fully have no best unpenalised weights; a finer limit would chase them.
+# Penalties on unscaled features make steps slow, so a fit also ends after so many.
 TUNING_TOLERANCE = 1e-5
-UNPENALISED_STEPS = 30
+TUNING_STEPS = 15
 
 LOG_COLUMNS = [f"log_{c}" for c in FEATURE_COLUMNS]
 
@@ -88,7 +89,7 @@ def l2_pipeline(l2: float) -> Pipeline:
     alone, is scaled."""
     return Pipeline(stages=[log_features(), _assembler(LOG_COLUMNS), LogisticRegression(
         labelCol="label", family="binomial", regParam=l2, elasticNetParam=0.0, fitIntercept=False,
-        standardization=l2 == 0, maxIter=100 if l2 else UNPENALISED_STEPS, tol=TUNING_TOLERANCE)])
+        standardization=l2 == 0, maxIter=TUNING_STEPS, tol=TUNING_TOLERANCE)])
 
 
 def fit_l2_choices(training: DataFrame, choices: list[float]) -> dict[float, PipelineModel]:
