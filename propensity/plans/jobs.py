@@ -168,7 +168,7 @@ def tune_logistic(run: Run, choices: list[float] = L2_CHOICES, period: str = "te
     """Next-day metrics of a logistic regression for each L2 weight, the best F1 (then
     the greatest weight) marked ``chosen``.
 
-    The chosen model is saved as ``models/logistic_tuned`` and the metrics beside it; a
+    The chosen model's weights are saved as ``models/logistic_tuned`` and the metrics beside it; a
     later run reads both.  All weights' scores are computed in one pass over the
     candidates, and their metrics read the stored scores.
     """
@@ -176,8 +176,7 @@ def tune_logistic(run: Run, choices: list[float] = L2_CHOICES, period: str = "te
 
     def build() -> DataFrame:
         fitted = models.fit_l2_choices(run.training_set(), choices)
-        scores = [models.linear_score(models.feature_weights(m)).alias(f"score_{i}")
-                  for i, m in enumerate(fitted.values())]
+        scores = [models.linear_score(w).alias(f"score_{i}") for i, w in enumerate(fitted.values())]
         scored = store.materialize(run.scoring_rows(period).select(*KEY, "label", *scores), "tuning_scores", run.scratch)
         purchases = store.materialize(data.catalog_purchases, "tuning_purchases", run.scratch)
         out = None
@@ -189,7 +188,7 @@ def tune_logistic(run: Run, choices: list[float] = L2_CHOICES, period: str = "te
         rows = out.collect()  # one for each weight
         # All lists are equally long, so the most hits are the greatest F1.
         best = max(rows, key=lambda r: (r.hits, r.l2)).l2
-        fitted[best].write().overwrite().save(f"{run.work}/models/logistic_tuned")
+        models.weights_table(spark, fitted[best]).write.mode("overwrite").parquet(f"{run.work}/models/logistic_tuned")
         return spark.createDataFrame(rows, out.schema).withColumn("chosen", F.col("l2") == best)
 
     return store.parquet_step(spark, f"{run.work}/metrics/logistic_tuning", build)

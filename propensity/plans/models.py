@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import KEY
-from . import store
+from . import penalised, store
 from .matrix import FEATURE_COLUMNS
 
 MODEL_SEED = 42
@@ -40,12 +40,6 @@ BOOSTING_PARAMS = dict(maxIter=40, maxDepth=5, lossType="squared")
 SGD_PARAMS = dict(iterations=100, step=1.0, miniBatchFraction=1.0, regParam=0.01,
                   regType="l2", intercept=False, convergenceTol=0.0)
 
-# A fit of a tuning run ends once its loss changes by less than this share.  Rows that can
-# be told apart fully have no best unpenalised weights; a finer limit would chase them.
-# Penalties on unscaled features make steps slow, so a fit also ends after so many.
-TUNING_TOLERANCE = 1e-5
-TUNING_STEPS = 15
-
 LOG_COLUMNS = [f"log_{c}" for c in FEATURE_COLUMNS]
 
 TREE_MODELS = ("random_forest", "gbt")
@@ -82,21 +76,12 @@ def pipeline(model: str) -> Pipeline:
     return Pipeline(stages=stages)
 
 
-def l2_pipeline(l2: float) -> Pipeline:
-    """A logistic regression without intercept that minimises the mean log loss plus
-    ``l2 / 2`` times the sum of squared weights of ``ln(1 + x)``.  Scaling the features
-    changes what a penalty means, so only the unpenalised fit, which it leaves
-    alone, is scaled."""
-    return Pipeline(stages=[log_features(), _assembler(LOG_COLUMNS), LogisticRegression(
-        labelCol="label", family="binomial", regParam=l2, elasticNetParam=0.0, fitIntercept=False,
-        standardization=l2 == 0, maxIter=TUNING_STEPS, tol=TUNING_TOLERANCE)])
-
-
-def fit_l2_choices(training: DataFrame, choices: list[float]) -> dict[float, PipelineModel]:
-    """One model for each L2 weight, fitted on the same cached rows."""
+def fit_l2_choices(training: DataFrame, choices: list[float]) -> dict[float, dict[str, float]]:
+    """The feature weights of a logistic regression for each L2 weight, fitted on the same
+    cached rows."""
     rows = fit_input(training, _require_both_classes(training))
     try:
-        return {l2: l2_pipeline(l2).fit(rows) for l2 in choices}
+        return penalised.fit_l2_choices(rows, FEATURE_COLUMNS, choices)
     finally:
         rows.unpersist()
 
@@ -142,18 +127,17 @@ def fit_sgd_weights(spark: SparkSession, training: DataFrame) -> DataFrame:
     logged = log_features().transform(training).select("label", *LOG_COLUMNS)
     points = logged.rdd.map(lambda r: LabeledPoint(r[0], list(r[1:])))
     fitted = LogisticRegressionWithSGD.train(points, **SGD_PARAMS)
-    weights = [float(w) for w in fitted.weights.toArray()]
-    return spark.createDataFrame(list(zip(FEATURE_COLUMNS, weights)), "feature string, weight double")
+    return weights_table(spark, dict(zip(FEATURE_COLUMNS, map(float, fitted.weights.toArray()))))
 
 
-def feature_weights(fitted: PipelineModel) -> dict[str, float]:
-    """The weight of each feature in a fitted linear pipeline."""
-    return dict(zip(FEATURE_COLUMNS, map(float, fitted.stages[-1].coefficients.toArray())))
+def weights_table(spark: SparkSession, weights: dict[str, float]) -> DataFrame:
+    """``(feature, weight)`` rows."""
+    return spark.createDataFrame(list(weights.items()), "feature string, weight double")
 
 
 def linear_weights(spark: SparkSession, fitted: PipelineModel) -> DataFrame:
     """``(feature, weight)`` rows of a fitted linear pipeline."""
-    return spark.createDataFrame(list(feature_weights(fitted).items()), "feature string, weight double")
+    return weights_table(spark, dict(zip(FEATURE_COLUMNS, map(float, fitted.stages[-1].coefficients.toArray()))))
 
 
 def linear_score(weights: dict[str, float]) -> Column:

@@ -8,14 +8,15 @@ pairs well above the base rate."""
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 import random
 
 import pytest
-from pyspark.ml import PipelineModel
 
 from conftest import write_tables
 from propensity.plans import jobs, models
+from propensity.plans.penalised import fit_l2_choices
 
 END = dt.datetime(2014, 12, 17)
 
@@ -75,13 +76,31 @@ def test_tuning_saves_the_model_with_the_most_hits(spark, planted, tmp_path):
     assert [r.l2 for r in rows] == [0.0, 0.1, 100.0] and len({(r.predicted, r.purchases) for r in rows}) == 1
     best, = [r for r in rows if r.chosen]
     assert (best.hits, best.l2) == max((r.hits, r.l2) for r in rows) and best.precision > 0.3
-    saved = models.feature_weights(PipelineModel.load(f"{work}/models/logistic_tuned"))
+    saved = {r.feature: r.weight for r in spark.read.parquet(f"{work}/models/logistic_tuned").collect()}
     again = jobs.Run(spark, planted, work=work)
     assert jobs.tune_logistic(again, [0.0, 0.1, 100.0], "train").orderBy("l2").collect() == rows
     # A penalty of 100 leaves next to no weight.
     assert len(saved) == 130 and (max(map(abs, saved.values())) < 0.01) == (best.l2 == 100.0)
 
 
+def test_penalised_weights_are_a_minimum(spark):
+    draw = random.Random(3)
+    rows = [(float(x), 100.0 * (x == 1), 0.0, float(draw.random() < 0.2 + 0.1 * x)) for x in range(7) for _ in range(60)]
+    table = spark.createDataFrame(rows, "a double, b double, unused double, label double").repartition(3)
+
+    def loss(l2, w):
+        margins = [w["a"] * math.log1p(a) + w["b"] * math.log1p(b) for a, b, _, _ in rows]
+        fit = sum(math.log1p(math.exp(m)) - r[3] * m for m, r in zip(margins, rows)) / len(rows)
+        return fit + l2 / 2 * sum(v * v for v in w.values())
+
+    fitted = fit_l2_choices(table, ["a", "b", "unused"], [0.0, 0.01, 1.0])
+    for l2, weights in fitted.items():
+        assert weights["unused"] == pytest.approx(0)
+        for name in ("a", "b"):
+            for shift in (-0.01, 0.01):
+                assert loss(l2, weights) < loss(l2, weights | {name: weights[name] + shift})
+
+
 @pytest.fixture(scope="module")
 def three_periods(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("three"))
