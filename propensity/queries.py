@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.columns import KEY, on_day, ts_literal
-from .operators import (approx, categories, distance, features, geo, journeys, labels, prepare, ranking, sampling,
-                        timelines)
-from .plans import drift, incremental, jobs, matrix, models, store
+from .operators import (approx, baskets, categories, distance, features, geo, journeys, labels, prepare, ranking,
+                        sampling, timelines)
+from .plans import drift, importance, incremental, jobs, matrix, models, store, training_days
 from .operators.activity import Activity
 from .plans.context import PeriodData
 from .session import standing_dir, work_dir
@@ -217,6 +217,12 @@ def visit_sessions(spark: SparkSession, data_dir: str, period: str = "train") ->
     return journeys.visit_sessions(_period(spark, data_dir, period).log)
 
 
+def also_bought(spark: SparkSession, data_dir: str, period: str = "live") -> DataFrame:
+    """Per item, the recommendable items most alike in who bought them."""
+    data = _period(spark, data_dir, period)
+    return baskets.also_bought(data.window, data.catalog)
+
+
 # Location ------------------------------------------------------------------
 
 def assign_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -418,6 +424,18 @@ def tune_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.tune_logistic(_run(spark, data_dir))
 
 
+def multi_day_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day results of the forest trained on one label day and on five."""
+    return training_days.multi_day_training(spark, load_inputs(spark, data_dir), work_dir(spark, data_dir, "training_days"))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the forest's next-day ranking loses without each feature's information."""
+    run = _run(spark, data_dir)
+    return store.parquet_step(spark, f"{run.work}/metrics/feature_importance", lambda: importance.feature_importance(
+        run.model(jobs.PRODUCTION_MODEL), run.scoring_rows("test")))
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature's distribution in later periods lies from the train period's."""
     run = _run(spark, data_dir)
