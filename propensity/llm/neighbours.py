@@ -143,7 +143,9 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 10,
         "lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))), "q")
     right = side(prepared(candidates).mapInArrow(_pack, BLOCK).withColumn(
         "lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)).cast("int")), "c")
-    found = left.join(right, ["dim", "lane"]).drop("lane").mapInArrow(_search(k), FOUND)
+    # A merge join: a broadcast would gather every lane's query blocks on the driver.  It
+    # also hands a task its tiles query block by query block.
+    found = left.hint("merge").join(right, ["dim", "lane"]).drop("lane").mapInArrow(_search(k), FOUND)
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

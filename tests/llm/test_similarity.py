@@ -115,3 +115,10 @@ def test_neighbours_of_empty_and_tiny_tables(spark):
     assert nearest_neighbours(table.limit(0), table).count() == 0
     assert nearest_neighbours(table, table.limit(0)).count() == 0
     assert sorted(map(tuple, nearest_neighbours(table, table).collect())) == [(1, 1, 2, 2.0), (2, 1, 1, 2.0)]
+
+
+def test_neighbours_never_send_vectors_to_the_driver(spark):
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(40)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table.where("vec_id % 4 = 0"), table)
+    assert len(found.collect()) == 100
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
