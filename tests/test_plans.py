@@ -4,6 +4,7 @@ and no Cartesian product, and window filters reach the Parquet scan."""
 from __future__ import annotations
 
 import os
+import re
 
 from conftest import data_root
 from propensity import queries as q
@@ -28,3 +29,12 @@ def test_window_filters_are_pushed_to_the_scan(spark):
     plan = _plan(q.observation_window(spark, os.path.join(data_root(), "sf0.001")))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "PushedFilters" in scan and "GreaterThanOrEqual(ts" in scan and "LessThan(ts" in scan
+
+
+def test_candidates_are_summarised_after_one_shuffle_of_the_log(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    assert _plan(q.pair_features(spark, folder)).count("Exchange hashpartitioning") == 1
+    # Nothing is joined to the candidates by their whole key.
+    data = PeriodData(load_inputs(spark, folder), "train", materialize=True)
+    assert "hashpartitioning(user_id, item_id, category" not in re.sub(
+        r"#\d+L?", "", _plan(matrix.feature_matrix(data)))
