@@ -203,8 +203,8 @@ def user_features(spark: SparkSession, data_dir: str, period: str = "train") ->
 
 def category_features(spark: SparkSession, data_dir: str, period: str = "train") -> DataFrame:
     """The category's popularity, the user's interest in it and the item's rank there."""
-    data = _period(spark, data_dir, period, materialize=True)
-    return categories.category_features(data.summary)
+    data = _period(spark, data_dir, period)
+    return categories.category_features(store.materialize(data.summary.select(*KEY, "events", "buys"), "totals"))
 
 
 def purchase_delays(spark: SparkSession, data_dir: str, period: str = "train") -> DataFrame:
