@@ -38,3 +38,7 @@ def test_candidates_are_summarised_after_one_shuffle_of_the_log(spark):
     data = PeriodData(load_inputs(spark, folder), "train", materialize=True)
     assert "hashpartitioning(user_id, item_id, category" not in re.sub(
         r"#\d+L?", "", _plan(matrix.feature_matrix(data)))
+
+
+def test_the_history_of_a_pair_takes_one_shuffle(spark):
+    assert _plan(q.pair_timelines(spark, os.path.join(data_root(), "sf0.001"))).count("Exchange hashpartitioning") == 1
