@@ -47,3 +47,13 @@ def attach_labels(candidates: DataFrame, labels: DataFrame) -> DataFrame:
     return (candidates.join(marked, KEY, "left")
             .select(*[c for c in candidates.columns if c != "label"],
                     F.coalesce(F.col("label"), F.lit(0.0)).alias("label")))
+
+
+def label_summary(summary: DataFrame, labels: DataFrame) -> DataFrame:
+    """``attach_labels`` for the wide candidate summary, which lies dealt by user and item.
+
+    A pair's bought categories come as one array, so the summary meets them where it
+    lies and isn't shuffled by the whole key."""
+    bought = labels.groupBy("user_id", "item_id").agg(F.collect_set("category").alias("bought"))
+    label = F.when(F.array_contains("bought", F.col("category")), 1.0).otherwise(0.0)
+    return summary.join(bought, ["user_id", "item_id"], "left").select(*summary.columns, label.alias("label"))

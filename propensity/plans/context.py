@@ -66,7 +66,13 @@ class PeriodData:
         summary = features.candidate_summary(self.hourly, self.period)
         if not self.materialize:
             return summary
-        return store.materialize(summary, f"{self.period.name}_summary", self._scratch)
+        return store.materialize(labels.label_summary(summary, self.purchases), f"{self.period.name}_summary",
+                                 self._scratch)
+
+    @cached_property
+    def labelled_summary(self) -> DataFrame:
+        """The summary with each candidate's ``label``; a stored summary has it already."""
+        return self.summary if self.materialize else labels.label_summary(self.summary, self.purchases)
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -93,6 +99,8 @@ class PeriodData:
 
     @cached_property
     def labelled(self) -> DataFrame:
+        if self.materialize:
+            return self.summary.select(*features.KEY, "label")
         return labels.attach_labels(self.candidates, self.purchases)
 
     def pair_features(self) -> DataFrame:

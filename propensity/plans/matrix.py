@@ -19,7 +19,7 @@ FEATURE_COLUMNS = (features.columns_of("pair") + features.columns_of("item")
 
 def feature_matrix(data: PeriodData, chosen: DataFrame | None = None) -> DataFrame:
     """All candidates of the period with the four feature blocks, or only the
-    ``chosen`` ones (distinct keys, whose other columns are kept).
+    ``chosen`` rows of its labelled summary, with their ``label``.
 
     The item and user blocks are star-joined onto the candidates on their ids.
     The joins carry counts and places; what follows from them is computed at the
@@ -27,26 +27,24 @@ def feature_matrix(data: PeriodData, chosen: DataFrame | None = None) -> DataFra
     flash-sale item, the crawler) are skewed join keys; adaptive execution splits
     those partitions and broadcasts a block whose runtime size turns out small.
     """
-    summary = data.summary.where(F.col("category").isNotNull())
-    pairs = features.pair_counts(summary, [geo.pair_region().alias("pair_region")])
-    if chosen is not None:
-        pairs = chosen.join(pairs, KEY, "inner")
+    label = [] if chosen is None else ["label"]
+    summary = (data.summary if chosen is None else chosen).where(F.col("category").isNotNull())
+    pairs = features.pair_counts(summary, [geo.pair_region().alias("pair_region"), *map(F.col, label)])
     items = features.item_counts(data.summary).join(geo.region_prefixes(data.catalog), "item_id", "left")
     users = features.user_counts(data.summary).join(geo.user_regions(data.places, data.located), "user_id")
     return (pairs.join(items, "item_id", "inner").join(users, "user_id", "inner")
             .select(*KEY, *features.feature_values("pair"), *features.feature_values("item"), *geo.affinities(),
-                    *features.feature_values("user"),
-                    *[c for c in (chosen.columns if chosen is not None else ()) if c not in KEY]))
+                    *features.feature_values("user"), *label))
 
 
 def training_set(data: PeriodData, rate: int | None = None) -> DataFrame:
     """Labelled candidates of all items with every positive and a
     reproducible sample of negatives (about ``rate`` per positive).  The
-    sample is drawn from the bare keys, so only kept rows get features."""
+    sample is drawn from the summary, so only kept rows get features."""
     rate = data.period.neg_per_pos if rate is None else rate
-    return feature_matrix(data, sampling.downsample_negatives(data.labelled, rate))
+    return feature_matrix(data, sampling.downsample_negatives(data.labelled_summary, rate))
 
 
 def catalog_rows(data: PeriodData) -> DataFrame:
     """The candidates that may be ranked, with features and labels."""
-    return feature_matrix(data, labels.in_catalog(data.labelled, data.catalog))
+    return feature_matrix(data, labels.in_catalog(data.labelled_summary, data.catalog))

@@ -8,6 +8,7 @@ import re
 
 from conftest import data_root
 from propensity import queries as q
+from propensity.operators import labels
 from propensity.plans import matrix
 from propensity.plans.context import PeriodData
 from propensity.sources.tables import load_inputs
@@ -40,5 +41,14 @@ def test_candidates_are_summarised_after_one_shuffle_of_the_log(spark):
         r"#\d+L?", "", _plan(matrix.feature_matrix(data)))
 
 
+def test_training_rows_are_drawn_from_the_stored_summary(spark):
+    data = PeriodData(load_inputs(spark, os.path.join(data_root(), "sf0.001")), "train", materialize=True)
+    assert "hashpartitioning(user_id, item_id, category" not in re.sub(r"#\d+L?", "", _plan(matrix.training_set(data)))
+    # The stored labels are those that a join by the whole key gives.
+    expected = labels.attach_labels(data.candidates, data.purchases)
+    assert data.labelled.exceptAll(expected).count() == expected.exceptAll(data.labelled).count() == 0
+    assert data.labelled.where("label = 1").count() > 0
+
+
 def test_the_history_of_a_pair_takes_one_shuffle(spark):
     assert _plan(q.pair_timelines(spark, os.path.join(data_root(), "sf0.001"))).count("Exchange hashpartitioning") == 1
