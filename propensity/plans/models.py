@@ -26,8 +26,11 @@ from . import penalised, store
 from .matrix import FEATURE_COLUMNS
 
 MODEL_SEED = 42
-# Rows that one task of a fit holds, about.
+# Rows that one task of a fit holds, about.  Each task of a forest sends the statistics of
+# all trees' nodes, however few rows it has, so a fit of many rows gets larger tasks.
 ROWS_PER_PARTITION = 20_000
+ROWS_PER_LARGE_PARTITION = 100_000
+SMALL_PARTITIONS = 24
 
 # Forest: 400 depth-5 regression trees, 32 bins, a third of the features
 # tried per split, bootstrap rows.
@@ -101,7 +104,7 @@ def fit_input(training: DataFrame, rows: int) -> DataFrame:
     and ordered by key, so that a fit does not depend on the number of cores.
     A training set is bounded by the sampling rate times the positives, so
     caching it is safe."""
-    parts = max(8, -(-rows // ROWS_PER_PARTITION))
+    parts = max(8, min(SMALL_PARTITIONS, -(-rows // ROWS_PER_PARTITION)), -(-rows // ROWS_PER_LARGE_PARTITION))
     return training.repartition(parts, *KEY).sortWithinPartitions(*KEY).persist()
 
 

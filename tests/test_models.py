@@ -130,3 +130,9 @@ def test_daily_run_resumes_and_delivers_lines(spark, three_periods, tmp_path):
     lines = [r.value for r in spark.read.text(os.path.join(work, "recommendations",
                                                            "live_lines")).collect()]
     assert lines == [r.line for r in ranked]
+
+
+def test_a_fit_of_many_rows_gets_larger_tasks_instead_of_many_more(spark):
+    keys = spark.range(20).selectExpr("id AS user_id", "id AS item_id", "id AS category")
+    parts = [models.fit_input(keys, rows).rdd.getNumPartitions() for rows in (6_000, 200_000, 600_000, 3_600_000)]
+    assert parts == [8, 10, 24, 36]
