@@ -12,6 +12,10 @@ DIGITS = "0123456789bcdefghjkmnpqrstuvwxyz"
 EARTH_RADIUS_M = 6_371_000.0
 
 
+def is_geohash(text: Column) -> Column:
+    return text.rlike(rf"^[{DIGITS}]+\z")
+
+
 def geohash_centre(geohash: Column) -> Column:
     """The middle of a geohash's cell as ``struct<lat, lon>``; null for a text that is none.
 
@@ -34,7 +38,7 @@ def geohash_centre(geohash: Column) -> Column:
                      F.lit(360.0).alias("wide"), F.lit(True).alias("even"))
     centre = F.aggregate(F.split(geohash, ""), world, cut, lambda c: F.struct(
         (c["lat"] + c["high"] / 2).alias("lat"), (c["lon"] + c["wide"] / 2).alias("lon")))
-    return F.when(geohash.rlike(rf"^[{DIGITS}]+\z"), centre)
+    return F.when(is_geohash(geohash), centre)
 
 
 def metres_between(a: Column, b: Column) -> Column:
@@ -55,10 +59,12 @@ def nearest_item_distance(candidates: DataFrame, catalog: DataFrame, located: Da
     item's distinct places stand in one row and are compared in place, so they have to
     fit in memory; most items have a few.
     """
-    spots = catalog.select("item_id", "geohash").distinct().withColumn("spot", geohash_centre(F.col("geohash")))
-    places = spots.where("spot IS NOT NULL").groupBy("item_id").agg(F.collect_set("spot").alias("places"))
-    visits = located.groupBy("item_id", "category", "geohash").agg(F.sum("n").alias("n")).withColumn(
-        "spot", geohash_centre(F.col("geohash"))).where("spot IS NOT NULL")
+    # The text is tested, not the place: Spark filters before it groups, and a place takes long to work out.
+    known = is_geohash(F.col("geohash"))
+    spots = catalog.where(known).select("item_id", "geohash").distinct().withColumn("spot", geohash_centre(F.col("geohash")))
+    places = spots.groupBy("item_id").agg(F.collect_set("spot").alias("places"))
+    visits = located.where(known).groupBy("item_id", "category", "geohash").agg(
+        F.sum("n").alias("n")).withColumn("spot", geohash_centre(F.col("geohash")))
     sums = visits.groupBy("item_id", "category").agg(
         F.sum("n").alias("n"), F.sum(F.col("n") * F.col("spot.lat")).alias("lat"),
         F.sum(F.col("n") * F.col("spot.lon")).alias("lon"))

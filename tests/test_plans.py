@@ -52,3 +52,8 @@ def test_training_rows_are_drawn_from_the_stored_summary(spark):
 
 def test_the_history_of_a_pair_takes_one_shuffle(spark):
     assert _plan(q.pair_timelines(spark, os.path.join(data_root(), "sf0.001"))).count("Exchange hashpartitioning") == 1
+
+
+def test_places_are_worked_out_after_equal_geohashes_are_counted(spark):
+    plan = _plan(q.nearest_item_distance(spark, os.path.join(data_root(), "sf0.001")))
+    assert not [line for line in plan.splitlines() if "Filter " in line and "aggregate(" in line]
