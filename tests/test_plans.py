@@ -9,7 +9,7 @@ import re
 from conftest import data_root
 from propensity import queries as q
 from propensity.operators import labels
-from propensity.plans import matrix
+from propensity.plans import drift, matrix
 from propensity.plans.context import PeriodData
 from propensity.sources.tables import load_inputs
 
@@ -57,3 +57,10 @@ def test_the_history_of_a_pair_takes_one_shuffle(spark):
 def test_places_are_worked_out_after_equal_geohashes_are_counted(spark):
     plan = _plan(q.nearest_item_distance(spark, os.path.join(data_root(), "sf0.001")))
     assert not [line for line in plan.splitlines() if "Filter " in line and "aggregate(" in line]
+
+
+def test_drift_takes_only_counted_combinations_apart(spark):
+    data = PeriodData(load_inputs(spark, os.path.join(data_root(), "sf0.001")), "train", materialize=True)
+    plan = drift.feature_values(data)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate inline" in plan
+    assert not re.search(r"Generate inline[^\n]*\n([^\n]*Project[^\n]*\n)*[^\n]*Relation", plan)
