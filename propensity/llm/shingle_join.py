@@ -1,18 +1,26 @@
 """Exact similarity join of documents by the Jaccard similarity of their
 word shingles, and the groups that the links form.
 
-Candidates come from the pigeonhole principle.  Sets of similar size split the
-universe of hashes into the same segments; two similar sets differ in fewer
-elements than there are segments, so some segment is equal.  Segments with
-fewer than two elements would be equal in many unrelated sets.  A set skips
-them wherever its other segments are enough for the guarantee; failing that it
-also offers its larger segments with any one element left out, and only as a
-last resort the small segments.
-
-Equal sets are one node from the start.  Each segment's sets are first compared
-with one leader, which ties large groups of near copies together without
-comparing all pairs.  Only sets that stay apart from their leader meet the
-others, and the triangle inequality of the Jaccard distance skips most of those.
+Equal sets are one node from the start.  Two steps find the others that may be
+similar:
+
+* Sets of similar size split the universe of hashes into the same segments; two
+  similar sets differ in fewer elements than there are segments, so some segment
+  is equal.  A set that shares no segment with another one links with nothing.
+  Segments with fewer than two elements would be equal in many unrelated sets.
+  A set skips them wherever its other segments are enough for the guarantee;
+  failing that it also offers its larger segments with any one element left out,
+  and only as a last resort the small segments.
+* The remaining sets are put in one order, rarest elements first.  The first
+  element that two similar sets share stands near the start of both, and what
+  follows it in each is enough for the similarity.  A passage that many texts
+  hold stands at their ends, and edits of one's own at the start, so neither
+  brings texts together that are not similar.
+
+For each element its sets are first compared with one leader, the set in which
+it stands nearest to the start.  That ties a large group of near copies to its
+original without comparing all pairs.  Only sets outside the leader's group then
+meet the others.
 """
 
 from __future__ import annotations
@@ -31,8 +39,6 @@ from .components import connected_components
 from .texts import mix, shingle_sets
 
 WIDTH = 5
-#: A segment shared by more sets than this is skipped by sets that can do without.
-CROWDED = 32
 
 
 @lru_cache(maxsize=None)
@@ -49,15 +55,13 @@ def set_key(items: np.ndarray) -> int:
                .view(np.int64)[0])
 
 
-def signatures(items: np.ndarray) -> tuple[np.ndarray, int]:
-    """Signatures of a sorted set, and how many of them it could do without.
-
-    Two sets whose similarity is at least 0.8 share a signature.
-    """
+def signatures(items: np.ndarray) -> np.ndarray:
+    """Signatures of a sorted set.  Two different sets whose similarity is at
+    least 0.8 share one."""
     n = len(items)
-    out, spare = [], 1 << 30
+    out = [np.zeros(0, np.uint64)]
     if not n:
-        return np.zeros(0, np.int64), 0
+        return out[0].view(np.int64)
     codes = mix(items + np.uint64(1))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes, dtype=np.uint64)])
     own = n.bit_length() - 1
@@ -73,39 +77,37 @@ def signatures(items: np.ndarray) -> tuple[np.ndarray, int]:
         counts, totals = ends - starts, sums[ends] - sums[starts]
         salts = mix(np.arange(len(uppers), dtype=np.uint64) + np.uint64(band << 40))
         firm = counts >= 2
-        out.append(mix(totals[firm] ^ salts[firm]))
-        enough = int(firm.sum()) - differences - 1
-        spare = min(spare, max(0, enough))
-        if enough < 0:
+        # The smallest signature that both sets have is among this many of either.
+        out.append(np.sort(mix(totals[firm] ^ salts[firm]))[:differences + 1])
+        if int(firm.sum()) <= differences:
             large = np.repeat(counts >= 3, counts)
             segment = np.repeat(np.arange(len(uppers)), counts)
             out.append(mix((totals[segment] - codes)[large] ^ salts[segment][large]))
             if 2 * int((counts >= 3).sum()) < differences + 1:
                 out.append(mix(totals[~firm] ^ salts[~firm]))
-    found = np.unique(np.concatenate(out)) if out else np.zeros(0, np.uint64)
-    return found.view(np.int64), spare if out else 0
+    return np.unique(np.concatenate(out)).view(np.int64)
+
 
+SETS = "doc_id long, n long, node long, signatures array<long>"
 
-SETS = "doc_id long, n long, node long, spare int, signatures array<long>"
+
+def _lists(parts: list[np.ndarray]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, parts)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts).view(np.int64)))
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for low in range(0, batch.num_rows, 1000):
             part = batch.slice(low, 1000)
-            sizes, nodes, spares, found = [], [], [], []
+            sizes, nodes, found = [], [], []
             for items in shingle_sets(part.column(1), WIDTH):
-                own, spare = signatures(items)
                 sizes.append(len(items))
                 nodes.append(set_key(items))
-                spares.append(spare)
-                found.append(own)
-            offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
+                found.append(signatures(items))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(spares, pa.int32()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))],
-                ["doc_id", "n", "node", "spare", "signatures"])
+                [part.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), _lists(found)],
+                ["doc_id", "n", "node", "signatures"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,48 +115,80 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for low in range(0, batch.num_rows, 200):
             items = list(shingle_sets(batch.column(0).slice(low, 200), WIDTH))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([set_key(i) for i in items], pa.int64()),
-                 pa.array([i.tobytes() for i in items], pa.binary())], ["node", "items"])
+                [pa.array([set_key(i) for i in items], pa.int64()), _lists(items)], ["node", "items"])
 
 
-def _shared(a: pa.Array, b: pa.Array) -> pa.Array:
+def _common(a: pa.Array, b: pa.Array) -> pa.Array:
     """How many elements each two sets have in common."""
     counts = []
     for x, y in zip(a, b):
-        x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+        x, y = (v.values.to_numpy().view(np.uint64) for v in (x, y))
         x, y = (x, y) if len(x) <= len(y) else (y, x)
         at = np.searchsorted(y, x)
         counts.append(int((y[np.minimum(at, len(y) - 1)] == x).sum()))
     return pa.array(counts, pa.int64())
 
 
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for low in range(0, batch.num_rows, 200):
+            sets = list(shingle_sets(batch.column(0).slice(low, 200), WIDTH))
+            sizes = np.array([len(items) for items in sets], np.int32)
+            nodes = np.array([set_key(items) for items in sets], np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(nodes, sizes)), pa.array(np.repeat(sizes, sizes)),
+                 pa.array(np.concatenate(sets).view(np.int64))], ["node", "n", "element"])
+
+
 @dataclass(frozen=True)
 class _Join:
-    """The tables of one run, all stored below ``scratch``."""
+    """The documents of one run and their described sets; tables go below ``scratch``."""
 
     documents: DataFrame
-    described: DataFrame
+    nonempty: DataFrame
     scratch: str
 
-    def compare(self, pairs: DataFrame, name: str) -> DataFrame:
-        """``a, b, distance, band, linked`` for pairs of nodes, from their whole texts."""
-        involved = pairs.select(F.col("a").alias("node")).unionByName(
-            pairs.select(F.col("b").alias("node"))).distinct()
-        readers = (self.described.select("node", "doc_id").join(involved, "node", "left_semi")
-                   .groupBy("node").agg(F.min("doc_id").alias("doc_id")))
-        texts = self.documents.join(readers.select("doc_id").distinct(), "doc_id", "left_semi")
-        sets = store.materialize(texts.select("text").mapInArrow(_sets, "node long, items binary")
-                                 .dropDuplicates(["node"]), f"{name}_sets", self.scratch)
-        both = (pairs.join(sets.withColumnRenamed("node", "a").withColumnRenamed("items", "x"), "a")
-                .join(sets.withColumnRenamed("node", "b").withColumnRenamed("items", "y"), "b"))
-        size = (F.octet_length("x") + F.octet_length("y")) / 8
-        compared = both.select("a", "b", size.cast("long").alias("sizes"), F.arrow_udf(_shared, "long")("x", "y").alias("common"))
-        union = F.col("sizes") - F.col("common")
-        return store.materialize(compared.select(
-            "a", "b", (1 - F.col("common") / union).alias("distance"),
-            # From whole numbers, so that a distance of exactly 0.2 is in band 1.
-            F.floor(5 * (union - F.col("common")) / union).cast("int").alias("band"),
-            (100 * F.col("common") >= 80 * union).alias("linked")), name, self.scratch)
+    def store(self, table: DataFrame, name: str) -> DataFrame:
+        return store.materialize(table, name, self.scratch)
+
+    def texts(self, nodes: DataFrame, name: str) -> DataFrame:
+        """A text for each node.  The ids are stored first, so that a short list is sent
+        to the texts and these need not be shuffled."""
+        readers = (self.nonempty.select("node", "doc_id").join(nodes, "node", "left_semi")
+                   .groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct())
+        return self.documents.join(self.store(readers, f"{name}_readers"), "doc_id", "left_semi").select("text")
+
+    def meeting(self) -> DataFrame:
+        """``node`` for every set that shares a segment with a different one."""
+        first = F.min("node").over(Window.partitionBy("signature").orderBy("node"))
+        return (self.nonempty.select(F.explode("signatures").alias("signature"), "node").withColumn("first", first)
+                .where("node <> first").select(F.explode(F.array("node", "first")).alias("node")).distinct())
+
+    def starts(self) -> DataFrame:
+        """``element, node, n, rest, reach``: the shared elements near the start of each set.
+
+        ``rest`` counts the set's elements from this one on.  If it is the first that two
+        similar sets share, both rests hold all common elements, which are at least 4/9 of
+        both sizes together.  So four times the other set's size is at most ``reach``.
+        """
+        elements = self.texts(self.meeting(), "meeting").mapInArrow(_elements, "node long, n int, element long")
+        shared = elements.withColumn("held_by", F.count("*").over(Window.partitionBy("element"))).where("held_by > 1")
+        # Rows that repeat an id repeat their elements too, which count once.
+        from_end = F.dense_rank().over(Window.partitionBy("node").orderBy(F.desc("held_by"), F.desc("element")))
+        return (shared.withColumn("rest", from_end).where("5 * rest >= 4 * n")
+                .select("element", "node", "n", "rest", (9 * F.col("rest") - 4 * F.col("n")).alias("reach")))
+
+    def linked(self, pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs ``a, b`` of nodes whose whole sets are similar."""
+        pairs = self.store(pairs, f"{name}_pairs")
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        sets = self.store(self.texts(nodes, name).mapInArrow(_sets, "node long, items array<long>")
+                          .dropDuplicates(["node"]), f"{name}_sets")
+        both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("items").alias("x")), "a")
+                .join(sets.select(F.col("node").alias("b"), F.col("items").alias("y")), "b"))
+        compared = both.select("a", "b", (F.size("x") + F.size("y")).alias("sizes"),
+                               F.arrow_udf(_common, "long")("x", "y").alias("common"))
+        return self.store(compared.where("100 * common >= 80 * (sizes - common)").select("a", "b"), name)
 
 
 def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -171,50 +205,34 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     scratch = store.new_scratch(spark)
     documents = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     described = store.materialize(documents.mapInArrow(_describe, SETS), "described", scratch)
-    join = _Join(documents, described, scratch)
     nonempty = described.where("n > 0 and doc_id is not null")
+    join = _Join(documents, nonempty, scratch)
 
-    # Every set that shares a segment with others, beside the segment's leader.
-    order = Window.partitionBy("signature").orderBy("node")
-    met = store.materialize(
-        nonempty.select(F.explode("signatures").alias("signature"), "node")
-        .withColumn("leader", F.first("node").over(order)).withColumn("before", F.lag("node").over(order))
-        .where("node <> leader and node <> before").drop("before"), "met", scratch)
-    stars = join.compare(met.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct(), "stars")
-    groups = store.materialize(connected_components(stars.where("linked"), f"{scratch}/first"), "groups", scratch)
+    leader = F.first(F.struct("node", "n", "reach")).over(
+        Window.partitionBy("element").orderBy(F.desc(F.col("rest") / F.col("n")), "node"))
+    starts = join.store(join.starts().withColumn("leader", leader), "starts")
+    tied = join.linked(starts.where("node <> leader.node and 4 * n <= leader.reach and 4 * leader.n <= reach").select(
+        F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct(), "tied")
+    groups = join.store(connected_components(tied, f"{scratch}/first"), "groups")
 
-    # Sets that their leader did not tie to its group still have to meet the others.
+    # Sets outside their leader's group still have to meet the others.
     of = lambda name, alias: groups.select(F.col("node").alias(name), F.col("component").alias(alias))
-    placed = (met.join(stars.select(F.col("a").alias("node"), F.col("b").alias("leader"), "distance", "band"),
-                       ["node", "leader"])
-              .join(of("node", "own"), "node", "left").join(of("leader", "led"), "leader", "left")
-              .withColumn("own", F.coalesce("own", "node")).withColumn("led", F.coalesce("led", "leader"))
-              .select("signature", "node", "distance", "band", "own", (F.col("own") != F.col("led")).alias("apart")))
-    placed = store.materialize(placed, "placed", scratch)
-    apart = placed.where("apart")
-    crowded = apart.groupBy("signature").count().where(F.col("count") > CROWDED).select(
-        "signature", F.lit(True).alias("crowded"))
-    spare = nonempty.groupBy("node").agg(F.min("spare").alias("spare"))
-    marked = apart.join(crowded, "signature", "left")
-    # A pair's sets may each be apart on other segments, so all crowded ones count.
-    needing = (placed.join(crowded, "signature").groupBy("node").count().join(spare, "node")
-               .where(F.col("count") > F.col("spare")).select("node", F.lit(True).alias("needs")))
-    asking = marked.join(needing, "node", "left").where("crowded is null or needs")
-    # Distances to the leader may differ by 0.2 at most, so only neighbouring bands meet.
-    band = F.col("band")
-    left = asking.select("signature", F.col("node").alias("a"), F.col("own").alias("own_a"),
-                         F.col("distance").alias("da"), F.explode(F.array(band - 1, band, band + 1)).alias("band"))
-    right = placed.select("signature", F.col("node").alias("b"), F.col("own").alias("own_b"),
-                          F.col("distance").alias("db"), "band", F.col("apart").alias("apart_b"))
-    rest = (left.join(right, ["signature", "band"])
-            .where((F.col("own_a") != F.col("own_b")) & (F.abs(F.col("da") - F.col("db")) <= 0.2 + 1e-9)
-                   & (~F.col("apart_b") | (F.col("a") < F.col("b"))))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    late = join.compare(store.materialize(rest, "rest", scratch), "late")
+    placed = join.store(
+        starts.select("element", "node", "n", "reach", F.col("leader.node").alias("leader"))
+        .join(of("node", "own"), "node", "left").join(of("leader", "led"), "leader", "left")
+        .withColumn("own", F.coalesce("own", "node")).withColumn("led", F.coalesce("led", "leader")), "placed")
+    limits = placed.groupBy("element").agg(F.min("n").alias("least"), F.max("reach").alias("farthest"))
+    apart = (placed.where("own <> led").join(limits, "element")
+             .where("4 * least <= reach and 4 * n <= farthest"))
+    side = lambda table, end: table.select("element", *(F.col(c).alias(c + end) for c in ("node", "n", "reach", "own")))
+    rest = (side(apart, "_a").join(side(placed, "_b"), "element")
+            .where("own_a <> own_b and 4 * n_a <= reach_b and 4 * n_b <= reach_a")
+            .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
+    late = join.linked(rest, "late")
 
     # Documents join the nodes: a node is known by its smallest document.
     names = nonempty.groupBy("node").agg(F.min("doc_id").alias("name"))
-    named = (stars.where("linked").select("a", "b").unionByName(late.where("linked").select("a", "b"))
+    named = (tied.unionByName(late)
              .join(names.select(F.col("node").alias("a"), F.col("name").alias("x")), "a")
              .join(names.select(F.col("node").alias("b"), F.col("name").alias("y")), "b")
              .select(F.col("x").alias("a"), F.col("y").alias("b")))

@@ -10,6 +10,7 @@ import pytest
 
 from propensity.llm.neighbours import nearest_neighbours
 from propensity.llm.shingle_join import similar_groups
+from propensity.plans import store
 
 
 def shingles(text: str | None) -> set[tuple[str, ...]]:
@@ -92,6 +93,30 @@ def test_texts_exactly_similar_enough_are_linked(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 3 for i in range(300)}
 
 
+def test_edited_copies_are_not_all_compared_with_each_other(spark, monkeypatch):
+    draw = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 300):
+        # Up to three changed words leave a text similar to the first one, more don't.
+        words = list(base)
+        for at in draw.sample(range(5, 145, 5), i % 7):
+            words[at] = f"new{i}at{at}"
+        rows.append((i, " ".join(words)))
+    pairs, write = [], store.materialize
+
+    def counted(table, *args):
+        stored = write(table, *args)
+        if {"a", "b"} <= set(stored.columns):
+            pairs.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(store, "materialize", counted)
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == expected_groups(dict(rows))
+    assert max(pairs) < 5 * len(rows)
+
+
 def test_neighbours_equal_a_comparison_of_all_vectors(spark):
     draw = random.Random(2)
     vectors = [(i, [draw.gauss(0, 1) for _ in range(6 if i % 10 else 3)], "x") for i in range(300)]
