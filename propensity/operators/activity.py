@@ -20,6 +20,8 @@ from ..periods import LOG_ORIGIN, Period
 
 BEHAVIORS = {"clicks": 1, "favorites": 2, "carts": 3, "buys": 4}
 COUNT_COLUMNS = ["n_events"] + [f"n_{b}" for b in BEHAVIORS]
+# Rows that one task of a deal holds, about.
+ROWS_PER_TASK = 250_000
 
 
 def _hour_of(ts: str = "ts") -> F.Column:
@@ -41,8 +43,12 @@ def _in_range(log: DataFrame, begin: dt.datetime, end: dt.datetime) -> DataFrame
 
 
 def deal(rows: DataFrame) -> DataFrame:
-    """``rows`` with those of one user and item in the same task."""
-    return rows.repartition("user_id", "item_id")
+    """``rows`` with those of one user and item in the same task.
+
+    The rows are counted first, so that a task's memory doesn't grow with the log.  Spark
+    would merge tasks by their compressed size, and actions compress to a few bytes each."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_TASK))
+    return rows.repartition(tasks, "user_id", "item_id")
 
 
 def hourly_activity(log: DataFrame, begin: dt.datetime, end: dt.datetime) -> DataFrame:

@@ -8,7 +8,7 @@ import re
 
 from conftest import data_root
 from propensity import queries as q
-from propensity.operators import labels
+from propensity.operators import activity, labels
 from propensity.plans import drift, matrix
 from propensity.plans.context import PeriodData
 from propensity.sources.tables import load_inputs
@@ -64,3 +64,9 @@ def test_drift_takes_only_counted_combinations_apart(spark):
     plan = drift.feature_values(data)._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate inline" in plan
     assert not re.search(r"Generate inline[^\n]*\n([^\n]*Project[^\n]*\n)*[^\n]*Relation", plan)
+
+
+def test_tasks_that_summarise_the_log_have_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(activity, "ROWS_PER_TASK", 10)
+    rows = spark.range(1000).selectExpr("id AS user_id", "id AS item_id")
+    assert activity.deal(rows).rdd.getNumPartitions() == 100
