@@ -27,8 +27,9 @@ def purchase_labels(actions: DataFrame, period: Period) -> DataFrame:
 
 def in_catalog(keys: DataFrame, catalog: DataFrame) -> DataFrame:
     """Rows whose item is in the catalog; a semi-join, so repeated catalog rows
-    add no copies."""
-    return keys.join(catalog_items(catalog), "item_id", "left_semi").select(*keys.columns)
+    add no copies.  Only the catalog's items are held in memory: no task sorts the
+    rows of a hot item."""
+    return keys.join(catalog_items(catalog).hint("shuffle_hash"), "item_id", "left_semi").select(*keys.columns)
 
 
 def candidates_in_catalog(candidates: DataFrame, catalog: DataFrame) -> DataFrame:

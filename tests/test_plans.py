@@ -70,3 +70,8 @@ def test_tasks_that_summarise_the_log_have_a_bounded_number_of_rows(spark, monke
     monkeypatch.setattr(activity, "ROWS_PER_TASK", 10)
     rows = spark.range(1000).selectExpr("id AS user_id", "id AS item_id")
     assert activity.deal(rows).rdd.getNumPartitions() == 100
+
+
+def test_no_task_sorts_the_candidates_of_a_hot_item_to_find_it_in_the_catalog(spark):
+    plan = _plan(q.candidates_in_catalog(spark, os.path.join(data_root(), "sf0.001")))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
